@@ -20,9 +20,10 @@ of the page text.  ``html_start``/``html_end`` are offsets into the raw markup.
 
 from __future__ import annotations
 
-import bisect
 from html.parser import HTMLParser
 
+import pyarrow as pa
+
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
 )
@@ -175,3 +176,37 @@ def parse_page(html: str | None) -> tuple[str | None, list[dict] | None]:
         while parser._stack:
             parser._finish(parser._stack.pop(), end)
         return "".join(parser._text_parts), parser.nodes
+
+
+_ARROW_NODE = pa.struct(
+    [
+        ("id", pa.int32()),
+        ("parent_id", pa.int32()),
+        ("end_id", pa.int32()),
+        ("depth", pa.int32()),
+        ("tag", pa.string()),
+        ("classes", pa.list_(pa.string())),
+        ("attrs", pa.map_(pa.string(), pa.string())),
+        ("text_start", pa.int32()),
+        ("text_end", pa.int32()),
+        ("html_start", pa.int32()),
+        ("html_end", pa.int32()),
+        ("tight_text", pa.string()),
+        ("script", pa.string()),
+    ]
+)
+_ARROW_PARSED = pa.struct([("text", pa.string()), ("nodes", pa.list_(_ARROW_NODE))])
+
+
+def parse_batch(html: pa.Array) -> pa.Array:
+    """Arrow batch of pages -> Arrow batch of (text, nodes) structs."""
+    texts = []
+    node_lists = []
+    for value in html.to_pylist():
+        text, nodes = parse_page(value)
+        texts.append(text)
+        node_lists.append(nodes)
+    return pa.StructArray.from_arrays(
+        [pa.array(texts, pa.string()), pa.array(node_lists, pa.list_(_ARROW_NODE))],
+        fields=list(_ARROW_PARSED),
+    )

@@ -12,11 +12,13 @@ Spark driver.  Every later extraction is a built-in expression over ``nodes`` an
 
 from __future__ import annotations
 
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagemill.functions import markup
+
 NODE_TYPE = T.StructType(
     [
         T.StructField("id", T.IntegerType()),
@@ -42,42 +44,11 @@ PARSED_TYPE = T.StructType(
     ]
 )
 
-_ARROW_NODE = pa.struct(
-    [
-        ("id", pa.int32()),
-        ("parent_id", pa.int32()),
-        ("end_id", pa.int32()),
-        ("depth", pa.int32()),
-        ("tag", pa.string()),
-        ("classes", pa.list_(pa.string())),
-        ("attrs", pa.map_(pa.string(), pa.string())),
-        ("text_start", pa.int32()),
-        ("text_end", pa.int32()),
-        ("html_start", pa.int32()),
-        ("html_end", pa.int32()),
-        ("tight_text", pa.string()),
-        ("script", pa.string()),
-    ]
-)
-_ARROW_PARSED = pa.struct([("text", pa.string()), ("nodes", pa.list_(_ARROW_NODE))])
-
-
-def _parse_batch(html: pa.Array) -> pa.Array:
-    from pagemill.functions.markup import parse_page
-
-    texts = []
-    node_lists = []
-    for value in html.to_pylist():
-        text, nodes = parse_page(value)
-        texts.append(text)
-        node_lists.append(nodes)
-    return pa.StructArray.from_arrays(
-        [pa.array(texts, pa.string()), pa.array(node_lists, pa.list_(_ARROW_NODE))],
-        fields=list(_ARROW_PARSED),
-    )
-
+# The parser module travels to executors by value, so workers need not have this
+# package installed (only pyspark and pyarrow).
+cloudpickle.register_pickle_by_value(markup)
 
-parse_html = F.arrow_udf(_parse_batch, PARSED_TYPE)
+parse_html = F.arrow_udf(markup.parse_batch, PARSED_TYPE)
 
 
 def spread_for_parsing(pages: DataFrame, key: str = "page_id") -> DataFrame:
