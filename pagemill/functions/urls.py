@@ -57,7 +57,7 @@ def percent_decode(value: Column) -> Column:
 
 def redirect_target(href: Column, param: str = "secure%5Burl%5D") -> Column:
     """Decoded value of the redirect parameter (up to the next ``&``), NULL if absent."""
-    raw = F.regexp_extract(href, F.lit(param.replace("[", r"\[").replace("]", r"\]") + "=([^&]+)"), 1)
+    raw = F.regexp_extract(href, param.replace("[", r"\[").replace("]", r"\]") + "=([^&]+)", 1)
     return percent_decode(F.nullif(raw, F.lit("")))
 
 
