@@ -79,5 +79,5 @@ PROFILE_SLUG = r"[a-zA-Z0-9-]+"
 def canonical_profile_url(url: Column, prefix: str = PROFILE_PREFIX) -> Column:
     """``prefix + slug + '/'`` for a link that starts with the exact profile prefix."""
     pattern = "^" + prefix.replace(".", r"\.") + "(" + PROFILE_SLUG + ")"
-    slug = F.nullif(F.regexp_extract(url, F.lit(pattern), 1), F.lit(""))
+    slug = F.nullif(F.regexp_extract(url, pattern, 1), F.lit(""))
     return F.concat(F.lit(prefix), slug, F.lit("/"))
