@@ -119,9 +119,14 @@ class Rule:
 
 
 def _candidates(text: Column, rule: Rule) -> Column:
-    matches = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
-    if not rule.every:
-        matches = F.slice(matches, 1, 1)
+    if rule.every:
+        matches = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
+    else:
+        # Only the first match counts: find just that one (a group that matched
+        # nothing reads as no match; every pattern here captures at least one
+        # character when it matches).
+        first = F.nullif(F.regexp_extract(text, rule.pattern, rule.group), F.lit(""))
+        matches = F.when(first.isNotNull(), F.array(first)).otherwise(F.array().cast("array<string>"))
     if rule.clean is not None:
         matches = F.transform(matches, rule.clean)
     if rule.valid is not None:
@@ -130,9 +135,16 @@ def _candidates(text: Column, rule: Rule) -> Column:
 
 
 def apply_rule(text: Column, rule: Rule) -> Column:
+    """First accepted candidate of one rule, or NULL.
+
+    ``guard`` names a literal the pattern cannot match without (compared in
+    lower case); texts without it skip the regular expression entirely, which
+    keeps patterns with unbounded look-ahead from scanning pages they cannot
+    match.
+    """
     value = F.get(_candidates(text, rule), 0)
     if rule.guard is not None:
-        value = F.when(F.contains(text, F.lit(rule.guard)), value)
+        value = F.when(F.contains(F.lower(text), F.lit(rule.guard.lower())), value)
     return value
 
 

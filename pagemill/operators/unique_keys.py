@@ -24,6 +24,7 @@ executor recomputes at most one round.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,9 @@ from pyspark.sql import functions as F
 from pagemill.session import ensure_checkpoint_dir
 
 
+logger = logging.getLogger(__name__)
+
+
 class RoundCapExceeded(RuntimeError):
     """Raised when the rounds did not settle every row within the cap."""
 
@@ -66,7 +70,7 @@ def accept_unique(
     payload = F.struct(*[F.col(c) for c in rows.columns]).alias("__row")
     live = rows.select(ord_col, *key_cols, payload).checkpoint(eager=True)
     accepted_parts: list[DataFrame] = []
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         firsts = live
         conds = []
         for i in range(len(keys)):
@@ -91,6 +95,7 @@ def accept_unique(
         remaining = remaining.join(newly.select("__ord"), "__ord", "left_anti")
         live = remaining.checkpoint(eager=True)
         if live.isEmpty():
+            logger.info("unique-key acceptance settled after %d rounds", round_no + 1)
             break
     else:
         raise RoundCapExceeded(f"rows still undecided after {max_rounds} rounds")
