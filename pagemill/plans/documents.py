@@ -39,3 +39,26 @@ def document_contacts(documents: DataFrame) -> DataFrame:
 
     found = F.concat(tagged(phones, "phone"), tagged(emails, "email"))
     return documents.select("doc_id", F.inline(found))
+
+
+# Plain-SQL statement (DuckDB dialect) of ``document_contacts``; the test suite
+# compares the job with it.
+DOCUMENT_CONTACTS_SQL = """
+with found as (
+  select doc_id,
+         regexp_extract_all(coalesce(text, ''),
+           '(?:\\+1 |1 )?(?:\\([0-9]{3}\\) [0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}|[0-9]{3}\\.[0-9]{3}\\.[0-9]{4})')
+           as phones,
+         list_filter(
+           regexp_extract_all(coalesce(text, ''), '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\\.[A-Za-z]{2,}'),
+           lambda e: position('example.com' in lower(e)) = 0
+                     and position('test.com' in lower(e)) = 0
+                     and position('noreply' in lower(e)) = 0) as emails
+  from documents
+)
+select doc_id, 'phone' as kind, unnest(phones) as value, unnest(range(1, len(phones) + 1)) as position
+from found where len(phones) > 0
+union all
+select doc_id, 'email' as kind, unnest(emails) as value, unnest(range(1, len(emails) + 1)) as position
+from found where len(emails) > 0
+"""

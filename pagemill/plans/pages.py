@@ -8,7 +8,7 @@ shuffle carries a 32-byte content digest per page instead of the markup.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagemill.functions.nodes import attr, attr_or_empty, first_of, has_class, is_tag
@@ -286,28 +286,77 @@ def capture_report(pages: DataFrame) -> DataFrame:
     """Per source and run: pages, blocked pages, repeated and late captures, distinct files.
 
     A repeat is a row whose source, file, url and markup equal those of a row with
-    a smaller page_id.  Equality of the markup is decided on its SHA-256 digest, so
-    the one shuffle of this job carries 32 bytes per page instead of the page.
+    a smaller page_id.  Equality of the markup is decided on its SHA-256 digest:
+    the pages are read once, and the only shuffle (the window over identical
+    captures) carries the 32-byte digest and a few small columns, never markup.
     """
     digest = F.sha2(F.col("html"), 256)
     keyed = with_capture_status(pages).select(
         "page_id", "source", "run_no", "fetched_at", "source_file", "url", "status", digest.alias("digest")
     )
-    first = keyed.groupBy("source", "source_file", "url", "digest").agg(F.min("page_id").alias("first_id"))
-    joined = keyed.join(
-        first,
-        (keyed["source"] == first["source"])
-        & keyed["source_file"].eqNullSafe(first["source_file"])
-        & keyed["url"].eqNullSafe(first["url"])
-        & (keyed["digest"] == first["digest"]),
-    ).select(keyed["*"], first["first_id"])
+    same_capture = Window.partitionBy("source", "source_file", "url", "digest")
+    flagged = keyed.withColumn("first_id", F.min("page_id").over(same_capture))
     run_start = F.timestamp_micros(
         F.lit(FIRST_RUN_START_MICROS) + (F.col("run_no").cast("bigint") - 1) * F.lit(RUN_DAYS * DAY_MICROS)
     )
-    return joined.groupBy("source", "run_no").agg(
+    return flagged.groupBy("source", "run_no").agg(
         F.count(F.lit(1)).alias("n_pages"),
         F.count_if(F.col("status") == "blocked").alias("n_blocked"),
         F.count_if(F.col("page_id") > F.col("first_id")).alias("n_repeats"),
         F.count_if(F.col("fetched_at") < run_start).alias("n_late"),
         F.countDistinct("source_file").alias("n_distinct_files"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain-SQL statements (DuckDB dialect, tables as views under their names) of
+# what some page jobs return; the test suite compares the jobs with them.
+
+PAGE_ORDER_SQL = """
+select page_id, source, source_file,
+       coalesce(try_cast(nullif(regexp_extract(source_file, '([0-9]+)', 1), '') as bigint), 0) as page_order
+from web_pages
+"""
+
+_STATUS_SQL = """
+case
+  when source = 'company_detail' then
+    case
+      when url is null or position('orgindex.test' in url) = 0 then 'off_site'
+      when lower(coalesce(title, '')) = 'just a moment...'
+        or position('unsual activity' in lower(coalesce(title, ''))) > 0
+        or position('unusual activity' in lower(coalesce(title, ''))) > 0 then 'blocked'
+      else 'ok'
+    end
+  when lower(coalesce(title, '')) = 'just a moment...'
+    or position('unusual activity' in lower(coalesce(title, ''))) > 0 then 'blocked'
+  else 'ok'
+end
+"""
+
+_TITLED_PAGES_SQL = """
+select *, regexp_extract(html, '(?is)<title\\b[^>]*>(.*?)</title', 1) as title from web_pages
+"""
+
+PAGE_ARCHIVE_SQL = f"""
+select page_id, source, {_STATUS_SQL} as status, source_file, cast(length(html) as bigint) as n_chars
+from ({_TITLED_PAGES_SQL})
+"""
+
+CAPTURE_REPORT_SQL = f"""
+with t as (
+  select page_id, source, run_no, fetched_at, source_file, {_STATUS_SQL} as status,
+         min(page_id) over (partition by source, source_file, url, html) as first_id
+  from ({_TITLED_PAGES_SQL})
+)
+select source, run_no,
+       cast(count(*) as bigint) as n_pages,
+       cast(count(*) filter (where status = 'blocked') as bigint) as n_blocked,
+       cast(count(*) filter (where page_id > first_id) as bigint) as n_repeats,
+       cast(count(*) filter (
+         where fetched_at < timestamp '2026-01-05 00:00:00' + to_days(cast(14 * (run_no - 1) as integer))
+       ) as bigint) as n_late,
+       cast(count(distinct source_file) as bigint) as n_distinct_files
+from t
+group by source, run_no
+"""
