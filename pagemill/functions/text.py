@@ -10,6 +10,8 @@ pin the behaviour we want:
 
 from __future__ import annotations
 
+import re
+
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -90,11 +92,15 @@ def blank_to_null(col: Column) -> Column:
 
 
 def contains_any(col: Column, words: Sequence[str]) -> Column:
-    """True when ``col`` contains any of ``words`` (plain substrings)."""
-    cond = F.lit(False)
-    for word in words:
-        cond = cond | F.contains(col, F.lit(word))
-    return cond
+    """True when ``col`` contains any of ``words`` (plain substrings, case as given).
+
+    One alternation of quoted literals instead of a chain of ``contains`` calls:
+    the same test, with a far smaller expression tree to build and plan.
+    """
+    if not words:
+        return F.lit(False)
+    alternation = "|".join(re.escape(w) for w in words)
+    return F.regexp_like(col, F.lit("(?:" + alternation + ")"))
 
 
 def digit_count(col: Column) -> Column:

@@ -25,6 +25,10 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.maxRecordsPerBatch": str(PAGE_BATCH_ROWS),
+        # Case mapping (lower/upper, used throughout name matching) through the
+        # JVM instead of ICU: same Unicode mappings, without ICU's slow first-use
+        # initialization in every executor.
+        "spark.sql.icu.caseMappings.enabled": "false",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions is not None:
