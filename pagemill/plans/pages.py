@@ -286,24 +286,36 @@ def capture_report(pages: DataFrame) -> DataFrame:
     """Per source and run: pages, blocked pages, repeated and late captures, distinct files.
 
     A repeat is a row whose source, file, url and markup equal those of a row with
-    a smaller page_id.  Equality of the markup is decided on its SHA-256 digest:
-    the pages are read once, and the only shuffle (the window over identical
-    captures) carries the 32-byte digest and a few small columns, never markup.
+    a smaller page_id; markup equality is decided on its SHA-256 digest, so no
+    shuffle carries markup.  The pages are read once and first aggregated per
+    (capture, run) -- a capture loaded a million times collapses on the map side
+    to one row per run -- and only then per capture, where the row holding the
+    smallest page_id is the one original; every other row is a repeat.
     """
     digest = F.sha2(F.col("html"), 256)
-    keyed = with_capture_status(pages).select(
-        "page_id", "source", "run_no", "fetched_at", "source_file", "url", "status", digest.alias("digest")
-    )
-    same_capture = Window.partitionBy("source", "source_file", "url", "digest")
-    flagged = keyed.withColumn("first_id", F.min("page_id").over(same_capture))
     run_start = F.timestamp_micros(
         F.lit(FIRST_RUN_START_MICROS) + (F.col("run_no").cast("bigint") - 1) * F.lit(RUN_DAYS * DAY_MICROS)
     )
+    keyed = with_capture_status(pages).select(
+        "page_id", "source", "run_no", "source_file", "url", digest.alias("digest"),
+        (F.col("status") == "blocked").alias("blocked"), (F.col("fetched_at") < run_start).alias("late"),
+    )
+    capture = ["source", "source_file", "url", "digest"]
+    per_run = keyed.groupBy(*capture, "run_no").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("blocked").alias("n_blocked"),
+        F.count_if("late").alias("n_late"),
+        F.min("page_id").alias("first_id"),
+    )
+    original = F.min("first_id").over(Window.partitionBy(*capture))
+    flagged = per_run.withColumn(
+        "n_repeats", F.col("n") - F.when(F.col("first_id") == original, F.lit(1)).otherwise(F.lit(0))
+    )
     return flagged.groupBy("source", "run_no").agg(
-        F.count(F.lit(1)).alias("n_pages"),
-        F.count_if(F.col("status") == "blocked").alias("n_blocked"),
-        F.count_if(F.col("page_id") > F.col("first_id")).alias("n_repeats"),
-        F.count_if(F.col("fetched_at") < run_start).alias("n_late"),
+        F.sum("n").alias("n_pages"),
+        F.sum("n_blocked").alias("n_blocked"),
+        F.sum("n_repeats").cast("bigint").alias("n_repeats"),
+        F.sum("n_late").alias("n_late"),
         F.countDistinct("source_file").alias("n_distinct_files"),
     )
 
