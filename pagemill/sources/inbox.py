@@ -62,3 +62,40 @@ def stream_inbox_folder(spark: SparkSession, folder: str, max_files: int = 1000)
         .option("maxFilesPerTrigger", max_files)
         .load(folder)
     )
+
+
+def read_page_folder(
+    spark: SparkSession,
+    folder: str,
+    source: str,
+    skip_invalid: bool = False,
+    glob: str = HTML_GLOB,
+) -> DataFrame:
+    """A folder of saved page files as a page table (page_id, source, source_file,
+    page_no, seed_id, url, run_no, fetched_at, html).
+
+    Files are chosen by ``glob`` and keep their file name; the page number is the
+    first digit run of the name.  Bytes that are not valid UTF-8 are dropped from
+    the text, or, with ``skip_invalid``, the whole file is left out.  ``page_id``
+    is a 64-bit hash of the file path, stable across runs.
+    """
+    from pagemill.operators.order import page_order
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    text, valid = decode_page_bytes(F.col("content"))
+    name = last_path_part(F.col("path"))
+    pages = files.select(
+        F.xxhash64("path").alias("page_id"),
+        F.lit(source).alias("source"),
+        name.alias("source_file"),
+        page_order(name).alias("page_no"),
+        F.lit(None).cast("bigint").alias("seed_id"),
+        F.lit(None).cast("string").alias("url"),
+        F.lit(None).cast("int").alias("run_no"),
+        F.col("modificationTime").alias("fetched_at"),
+        text.alias("html"),
+        valid.alias("__valid"),
+    )
+    if skip_invalid:
+        pages = pages.where(F.col("__valid"))
+    return pages.drop("__valid")

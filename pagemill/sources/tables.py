@@ -110,3 +110,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def read_seed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A seed spreadsheet exported as CSV with a header row; blank cells read as ''."""
+    seeds = spark.read.schema(schema).option("header", True).option("multiLine", True).csv(path)
+    strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return seeds.fillna("", subset=strings) if strings else seeds

@@ -44,3 +44,33 @@ def test_scan_inbox(spark):
     )
     got = {r["source_file"]: (r["text"], r["valid_utf8"]) for r in scan_inbox(files).collect()}
     assert got == {"a.html": ("<p>ok\nline\nx</p>", True), "B.HTML": ("<p>café bad</p>", False)}
+
+
+def test_read_page_folder_and_seed_csv(spark, scratch_dir):
+    import os
+
+    from pyspark.sql import types as T
+
+    from pagemill.sources.inbox import read_page_folder
+    from pagemill.sources.tables import read_seed_csv
+
+    folder = os.path.join(scratch_dir, "saved")
+    os.makedirs(folder)
+    # made-up saved page files, one with a byte that is not UTF-8
+    open(os.path.join(folder, "orgsearch_page_12.html"), "wb").write(b"<p>ok</p>")
+    open(os.path.join(folder, "orgsearch_page_2.HTML"), "wb").write(b"<p>bad \xff byte</p>")
+    open(os.path.join(folder, "notes.txt"), "wb").write(b"x")
+    pages = {r["source_file"]: r for r in read_page_folder(spark, folder, "org_search").collect()}
+    assert set(pages) == {"orgsearch_page_12.html", "orgsearch_page_2.HTML"}
+    assert pages["orgsearch_page_12.html"]["page_no"] == 12
+    assert pages["orgsearch_page_2.HTML"]["html"] == "<p>bad  byte</p>"
+    strict = read_page_folder(spark, folder, "org_search", skip_invalid=True).collect()
+    assert [r["source_file"] for r in strict] == ["orgsearch_page_12.html"]
+
+    csv_path = os.path.join(scratch_dir, "seeds.csv")
+    open(csv_path, "w").write("seed_id,institution,position\n1,Summit State University,Recruiter\n2,,product manager \n")
+    schema = T.StructType(
+        [T.StructField("seed_id", T.LongType()), T.StructField("institution", T.StringType()), T.StructField("position", T.StringType())]
+    )
+    rows = sorted(tuple(r) for r in read_seed_csv(spark, csv_path, schema).collect())
+    assert rows == [(1, "Summit State University", "Recruiter"), (2, "", "product manager ")]
