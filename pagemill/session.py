@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Pages are up to a few hundred KB each, so Arrow batches are kept small enough
-# for a batch of raw markup plus its parsed element arrays to fit in task memory.
+# for a batch of raw markup plus its parsed element arrays to fit in task memory:
+# at most this many pages, and at most this many bytes, per batch.
 PAGE_BATCH_ROWS = 256
+PAGE_BATCH_BYTES = 64 * 1024 * 1024
 
 
 def build_session(
@@ -25,6 +27,7 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.maxRecordsPerBatch": str(PAGE_BATCH_ROWS),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(PAGE_BATCH_BYTES),
         # Case mapping (lower/upper, used throughout name matching) through the
         # JVM instead of ICU: same Unicode mappings, without ICU's slow first-use
         # initialization in every executor.
