@@ -1,0 +1,30 @@
+"""Pattern rewrites that must give the same matches as the plain patterns."""
+
+import os
+
+from pyspark.sql import functions as F
+
+from pagemill.plans import profiles as PR
+
+
+def _plain_places(text):
+    return F.regexp_extract_all(text, F.lit(PR.LOCATION_PATTERNS[2]), 1)
+
+
+def test_place_runs_equal_whole_text_search(spark, data_root):
+    edge = [
+        "Acme is in Foxwood, MD, United States. Next",
+        "no period here Foxwood, MD, United States",
+        "x Springcrest, VA, United States.\nHeadquartered in A, B, C.",
+        "Ab, Cd, Ef. Gh, Ij, Kl.", "", None, "Trailing, Two, Parts\n", "a,b,c.",
+        "Zoë Town, Über Land, Ärea.", "12 Main St, Town, ST 99999.",
+    ]
+    df = spark.createDataFrame([(t,) for t in edge], "text string")
+    pages = spark.read.parquet(os.path.join(data_root, "sf0.1", "web_pages.parquet")).where(
+        "source = 'company_profile'"
+    )
+    texts = PR.structured_profiles(pages).select("text")
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("text")
+    for frame in (df, texts, docs):
+        both = frame.select(PR._place_phrases(F.col("text")).alias("a"), _plain_places(F.col("text")).alias("b"))
+        assert both.where(~F.equal_null(F.col("a"), F.col("b"))).count() == 0
