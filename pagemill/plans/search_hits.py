@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pagemill.functions.nodes import attr, attr_or_empty, has_class, is_tag
 from pagemill.operators.structure import structure_pages
+from pagemill.sources import sinks
 
 # Result anchors on the search engine's pages: class and jsname attribute.
 RESULT_CLASS = "zReHs"
@@ -52,4 +53,4 @@ def profile_search_hits(links: DataFrame, search_seeds: DataFrame, n: int = TOP_
 
 def append_hits(hits: DataFrame, path: str) -> None:
     """Create the hits table when absent, else append to it; duplicates are kept."""
-    hits.write.mode("append").parquet(path)
+    sinks.append_table(hits, path)

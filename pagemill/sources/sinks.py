@@ -59,6 +59,35 @@ def append_json_log(df: DataFrame, path: str) -> None:
     df.write.mode("append").option("ignoreNullFields", "false").json(path)
 
 
+def append_table(df: DataFrame, path: str) -> None:
+    """Create the table at ``path`` when absent, else append to it; repeats are kept."""
+    df.write.mode("append").parquet(path)
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """Replace ``path`` with a CSV copy of ``df`` that has a header row.
+
+    Quotes inside values are doubled, so values with commas, quotes and line
+    breaks read back unchanged with ``read_csv_export``.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("emptyValue", '""')
+        .csv(path)
+    )
+
+
+def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read back a table written by ``export_csv``.
+
+    CSV does not tell NULL from '' for strings: both read back as NULL unless the
+    caller fills them (``fillna``) for columns that are never NULL.
+    """
+    return spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+
+
 def replace_table(df: DataFrame, path: str) -> bool:
     """Replace the table at ``path``; write nothing (and keep the old table) for an
     empty result.  Returns whether anything was written."""
