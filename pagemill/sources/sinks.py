@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagemill.session import checkpoint_dir
+from pagemill.session import checkpoint_dir, ensure_checkpoint_dir
 
 # Delivery code and senders run on executors; they travel by value so workers
 # need not have this package installed.
@@ -90,10 +90,16 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def replace_table(df: DataFrame, path: str) -> bool:
     """Replace the table at ``path``; write nothing (and keep the old table) for an
-    empty result.  Returns whether anything was written."""
-    if df.isEmpty():
+    empty result.  Returns whether anything was written.
+
+    The result is checkpointed first, so the emptiness test and the write do not
+    compute it twice.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    done = df.checkpoint(eager=True)
+    if done.isEmpty():
         return False
-    df.write.mode("overwrite").parquet(path)
+    done.write.mode("overwrite").parquet(path)
     return True
 
 
