@@ -52,13 +52,6 @@ def under(node: Column, nodes: Column | None = None) -> Column:
     return F.slice(_nodes(nodes), node["id"] + 2, node["end_id"] - node["id"])
 
 
-def node_at(node_id: Column, nodes: Column | None = None) -> Column:
-    """The element with the given id (NULL for -1 or out of range)."""
-    return F.get(_nodes(nodes), node_id)
-
-
-def parent_of(node: Column, nodes: Column | None = None) -> Column:
-    return F.get(_nodes(nodes), node["parent_id"])
 
 
 def contains_node(outer: Column, inner: Column) -> Column:
@@ -70,20 +63,7 @@ def strict_ancestor(outer: Column, inner: Column) -> Column:
     return (outer["id"] < inner["id"]) & (inner["id"] <= outer["end_id"])
 
 
-def text_of(node: Column, text: Column | None = None) -> Column:
-    """Text content of an element (descendant text nodes joined with nothing)."""
-    text = F.col("text") if text is None else text
-    return text.substr(node["text_start"] + 1, node["text_end"] - node["text_start"])
-
-
-def html_of(node: Column, html: Column | None = None) -> Column:
-    """Raw markup of an element, from its start tag to its end tag."""
-    html = F.col("html") if html is None else html
-    return html.substr(node["html_start"] + 1, node["html_end"] - node["html_start"])
-
 
-def select_nodes(predicate: Callable[[Column], Column], nodes: Column | None = None) -> Column:
-    return F.filter(_nodes(nodes), predicate)
 
 
 def nearest_enclosing(candidates: Column, node: Column) -> Column:

@@ -36,9 +36,6 @@ BASIC_ENTITIES = (
 CLEAN_KEEP_PUNCT = r"\-.,@:/()&"
 
 
-def lit_str(value: str) -> Column:
-    return F.lit(value)
-
 
 def strip_ws(col: Column) -> Column:
     """Trim Unicode white space at both ends (Spark's ``trim`` only removes spaces)."""
@@ -87,9 +84,6 @@ def first_integer(col: Column) -> Column:
     return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
-def blank_to_null(col: Column) -> Column:
-    return F.nullif(col, F.lit(""))
-
 
 def contains_any(col: Column, words: Sequence[str]) -> Column:
     """True when ``col`` contains any of ``words`` (plain substrings, case as given).

@@ -58,8 +58,3 @@ def first_non_null_per_column(
         F.min_by(F.col(c), F.when(F.col(c).isNotNull(), ord_col)).alias(c) for c in columns
     ]
     return df.groupBy(key_col.alias(key_name)).agg(*aggs)
-
-
-def numbered(array: Column, fields: dict[str, Column] | None = None) -> Column:
-    """Attach a 1-based ``position`` to every struct of ``array``."""
-    return F.transform(array, lambda x, i: x.withField("position", i + 1))
