@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Pages are up to a few hundred KB each, so Arrow batches are kept small enough
@@ -45,14 +47,18 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep stream state write below this folder.  It must
-    be set (on a cluster, to shared storage); tests set it to a fresh folder.
+    Jobs that cut lineage or keep stream state write below this folder.  On a
+    cluster it must be set (to shared storage) and an unset folder is an error;
+    only a local-mode session without one gets a fresh temporary folder.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        value = tempfile.mkdtemp(prefix="pagemill-checkpoints-")
+        spark.sparkContext.setCheckpointDir(value)
     return value
 
 
