@@ -39,12 +39,18 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder read as a file stream (each file once per checkpoint)."""
-    reader = spark.readStream.option("pathGlobFilter", f"{name}.parquet")
+    """A table of the data folder read as a file stream (each file once per checkpoint).
+
+    The table may be a single Parquet file or a folder of Parquet files.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(data_dir)
+    if sinks.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 # ---------------------------------------------------------------- organizations

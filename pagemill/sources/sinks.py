@@ -44,6 +44,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()
+
+
 def list_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching a glob (driver-side listing of names only)."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

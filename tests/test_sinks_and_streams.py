@@ -115,3 +115,12 @@ def test_inbox_stream_processes_each_file_once(spark, sf_small, scratch_dir):
     assert first.select("source_file").distinct().count() == expected
     again = loaders.process_inbox(_stream(spark, sf_small, "inbox_files"), out, ckpt)
     assert again.count() == expected
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf_small, scratch_dir):
+    folder_dir = os.path.join(scratch_dir, "tables")
+    for name in ("web_pages", "prior_registry"):
+        jobs._table(spark, sf_small, name).repartition(3).write.parquet(os.path.join(folder_dir, name + ".parquet"))
+    as_files = jobs.organization_registry_stream(spark, sf_small)
+    as_folders = jobs.organization_registry_stream(spark, folder_dir)
+    assert as_files.count() == as_folders.count() > 0
