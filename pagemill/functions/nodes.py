@@ -74,3 +74,14 @@ def nearest_enclosing(candidates: Column, node: Column) -> Column:
     """
     inside = F.filter(candidates, lambda c: contains_node(c, node))
     return F.get(inside, F.size(inside) - 1)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and hand it to ``body`` as a bound variable.
+
+    Expressions referenced inside a higher-order function's lambda are evaluated
+    for every array element; the optimizer may also fold a column computed in an
+    earlier projection back into such a lambda.  Binding the value as the single
+    element of an array and transforming that array evaluates it exactly once.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
