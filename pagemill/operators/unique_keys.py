@@ -18,8 +18,13 @@ makes progress; rows without conflicts are all accepted in the first round.
 
 Per-key minima are aggregated with ``groupBy().min`` so that a hot key (the
 empty phone may hold a third of all rows) collapses on the map side before the
-shuffle.  Each round's live set is checkpointed to cut the lineage, so a lost
-executor recomputes at most one round.
+shuffle.  The same aggregation counts the rows per key; keys with more than
+``hot_rows`` rows are hot.  There are at most (live rows / ``hot_rows``) of them,
+so they are broadcast, and rows with a hot key are matched to their key's
+minimum (and, after the round, to the keys just taken) on the map side; only
+rows with ordinary keys take part in shuffled joins.  No task ever receives all
+rows of a hot key.  Each round's live set is checkpointed to cut the lineage, so
+a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -44,51 +49,72 @@ def _key_name(i: int) -> str:
     return f"__key{i}"
 
 
+def _split_hot(df: DataFrame, key: str, hot_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key is hot, other rows), decided on the map side against the
+    broadcast list of hot keys."""
+    flagged = df.join(F.broadcast(hot_keys.select(key).withColumn("__hot", F.lit(True))), key, "left")
+    hot = flagged.where(F.col("__hot").isNotNull()).drop("__hot")
+    cold = flagged.where(F.col("__hot").isNull()).drop("__hot")
+    return hot, cold
+
+
 def accept_unique(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
     blank_never_collides: Sequence[str] = (),
     max_rounds: int = 200,
+    hot_rows: int = 1_000_000,
 ) -> DataFrame:
     """Rows of ``rows`` accepted by the serial rule, in any physical order.
 
     ``order`` must be a total order (unique per row).  Keys named in
     ``blank_never_collides`` treat ``''`` (and NULL) as colliding with nothing;
-    other keys compare ``''`` like any value and NULL never collides.  Raises
-    ``RoundCapExceeded`` rather than returning a partial answer.
+    other keys compare ``''`` like any value and NULL never collides.  A key held
+    by more than ``hot_rows`` live rows is handled without shuffling its rows.
+    Raises ``RoundCapExceeded`` rather than returning a partial answer.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     ord_col = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order]).alias("__ord")
+    key_names = [_key_name(i) for i in range(len(keys))]
     key_cols = []
-    for i, k in enumerate(keys):
+    for k, kn in zip(keys, key_names):
         col = F.col(k)
         if k in blank_never_collides:
             col = F.nullif(col, F.lit(""))
-        key_cols.append(col.alias(_key_name(i)))
+        key_cols.append(col.alias(kn))
     payload = F.struct(*[F.col(c) for c in rows.columns]).alias("__row")
     live = rows.select(ord_col, *key_cols, payload).checkpoint(eager=True)
     accepted_parts: list[DataFrame] = []
     for round_no in range(max_rounds):
         firsts = live
-        conds = []
-        for i in range(len(keys)):
-            kn = _key_name(i)
-            mins = live.where(F.col(kn).isNotNull()).groupBy(kn).agg(F.min("__ord").alias(f"__min{i}"))
-            firsts = firsts.join(mins, kn, "left")
-            conds.append(F.col(kn).isNull() | (F.col("__ord") == F.col(f"__min{i}")))
+        hot_keys: list[DataFrame] = []
+        for i, kn in enumerate(key_names):
+            stats = (
+                live.where(F.col(kn).isNotNull())
+                .groupBy(kn)
+                .agg(F.min("__ord").alias(f"__min{i}"), F.count(F.lit(1)).alias("__n"))
+            )
+            hot = stats.where(F.col("__n") > hot_rows).drop("__n")
+            cold = stats.where(F.col("__n") <= hot_rows).drop("__n")
+            hot_keys.append(hot.select(kn))
+            on_hot, on_cold = _split_hot(firsts, kn, hot)
+            firsts = on_hot.join(F.broadcast(hot), kn, "left").unionByName(on_cold.join(cold, kn, "left"))
+        conds = [F.col(kn).isNull() | (F.col("__ord") == F.col(f"__min{i}")) for i, kn in enumerate(key_names)]
         cond = conds[0]
         for c in conds[1:]:
             cond = cond & c
-        newly = firsts.where(cond).select("__ord", *[_key_name(i) for i in range(len(keys))], "__row")
-        newly = newly.checkpoint(eager=True)
+        newly = firsts.where(cond).select("__ord", *key_names, "__row").checkpoint(eager=True)
         accepted_parts.append(newly)
         remaining = live
-        for i in range(len(keys)):
-            kn = _key_name(i)
+        for kn, hot in zip(key_names, hot_keys):
             taken = newly.where(F.col(kn).isNotNull()).select(kn)
-            remaining = remaining.join(taken, kn, "left_anti")
+            taken_hot = taken.join(F.broadcast(hot), kn)
+            on_hot, on_cold = _split_hot(remaining, kn, hot)
+            remaining = on_hot.join(F.broadcast(taken_hot), kn, "left_anti").unionByName(
+                on_cold.join(taken, kn, "left_anti")
+            )
         # Newly accepted rows are also first on their own keys, so the anti-joins
         # above remove them from the live set as well (a NULL-only row is
         # removed by its order value below).
@@ -103,4 +129,3 @@ def accept_unique(
     for part in accepted_parts[1:]:
         accepted = accepted.unionByName(part)
     return accepted.select("__row.*")
-
