@@ -21,9 +21,9 @@ empty phone may hold a third of all rows) collapses on the map side before the
 shuffle.  The same aggregation counts the rows per key; keys with more than
 ``hot_rows`` rows are hot.  There are at most (live rows / ``hot_rows``) of them,
 so they are broadcast, and rows with a hot key are matched to their key's
-minimum (and, after the round, to the keys just taken) on the map side; only
-rows with ordinary keys take part in shuffled joins.  No task ever receives all
-rows of a hot key.  Each round's live set is checkpointed to cut the lineage, so
+minimum (and, after the round, to the keys just taken) on the map side; in the
+shuffled joins for ordinary keys they carry a NULL key and a salt, so they pass
+through spread over many tasks.  No task ever receives all rows of a hot key.  Each round's live set is checkpointed to cut the lineage, so
 a lost executor recomputes at most one round.
 """
 
@@ -49,13 +49,19 @@ def _key_name(i: int) -> str:
     return f"__key{i}"
 
 
-def _split_hot(df: DataFrame, key: str, hot_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows whose key is hot, other rows), decided on the map side against the
-    broadcast list of hot keys."""
-    flagged = df.join(F.broadcast(hot_keys.select(key).withColumn("__hot", F.lit(True))), key, "left")
-    hot = flagged.where(F.col("__hot").isNotNull()).drop("__hot")
-    cold = flagged.where(F.col("__hot").isNull()).drop("__hot")
-    return hot, cold
+SALT_BUCKETS = 64
+
+
+def _salted_key(key: str, hot_flag: Column) -> tuple[Column, Column]:
+    """Join columns for a shuffled join that must not gather a hot key's rows.
+
+    Rows with an ordinary key join on (key, 0).  Rows flagged (a hot key, or no
+    key at all) get a NULL key, which matches nothing, and a salt spread over
+    ``SALT_BUCKETS`` values, so they pass through the join spread over many tasks.
+    """
+    ck = F.when(hot_flag, F.lit(None).cast("string")).otherwise(F.col(key))
+    salt = F.when(hot_flag, F.pmod(F.xxhash64("__ord"), F.lit(SALT_BUCKETS))).otherwise(F.lit(0).cast("bigint"))
+    return ck.alias("__ck"), salt.alias("__salt")
 
 
 def accept_unique(
@@ -94,13 +100,24 @@ def accept_unique(
             stats = (
                 live.where(F.col(kn).isNotNull())
                 .groupBy(kn)
-                .agg(F.min("__ord").alias(f"__min{i}"), F.count(F.lit(1)).alias("__n"))
+                .agg(F.min("__ord").alias("__m"), F.count(F.lit(1)).alias("__n"))
+            )
+            # At most (live rows / hot_rows) keys: a bounded broadcast.
+            hot = stats.where(F.col("__n") > hot_rows).select(kn, F.col("__m").alias("__hmin"))
+            cold = stats.where(F.col("__n") <= hot_rows).select(
+                F.col(kn).alias("__ck"), F.lit(0).cast("bigint").alias("__salt"), F.col("__m").alias("__cmin")
             )
-            hot = stats.where(F.col("__n") > hot_rows).drop("__n")
-            cold = stats.where(F.col("__n") <= hot_rows).drop("__n")
             hot_keys.append(hot.select(kn))
-            on_hot, on_cold = _split_hot(firsts, kn, hot)
-            firsts = on_hot.join(F.broadcast(hot), kn, "left").unionByName(on_cold.join(cold, kn, "left"))
+            with_hot = firsts.join(F.broadcast(hot), kn, "left")
+            # Rows with a hot key or no key (a blank that collides with nothing)
+            # never match in the shuffled join; they are spread by the salt.
+            ck, salt = _salted_key(kn, F.col("__hmin").isNotNull() | F.col(kn).isNull())
+            firsts = (
+                with_hot.select("*", ck, salt)
+                .join(cold, ["__ck", "__salt"], "left")
+                .withColumn(f"__min{i}", F.coalesce(F.col("__hmin"), F.col("__cmin")))
+                .drop("__hmin", "__cmin", "__ck", "__salt")
+            )
         conds = [F.col(kn).isNull() | (F.col("__ord") == F.col(f"__min{i}")) for i, kn in enumerate(key_names)]
         cond = conds[0]
         for c in conds[1:]:
@@ -110,10 +127,17 @@ def accept_unique(
         remaining = live
         for kn, hot in zip(key_names, hot_keys):
             taken = newly.where(F.col(kn).isNotNull()).select(kn)
-            taken_hot = taken.join(F.broadcast(hot), kn)
-            on_hot, on_cold = _split_hot(remaining, kn, hot)
-            remaining = on_hot.join(F.broadcast(taken_hot), kn, "left_anti").unionByName(
-                on_cold.join(taken, kn, "left_anti")
+            taken_hot = taken.join(F.broadcast(hot), kn).select(kn, F.lit(True).alias("__gone"))
+            flagged = remaining.join(F.broadcast(hot.withColumn("__hot", F.lit(True))), kn, "left").join(
+                F.broadcast(taken_hot), kn, "left"
+            )
+            kept_hot = flagged.where(F.col("__gone").isNull())
+            ck, salt = _salted_key(kn, F.col("__hot").isNotNull() | F.col(kn).isNull())
+            taken_cold = taken.select(F.col(kn).alias("__ck"), F.lit(0).cast("bigint").alias("__salt"))
+            remaining = (
+                kept_hot.select("*", ck, salt)
+                .join(taken_cold, ["__ck", "__salt"], "left_anti")
+                .drop("__hot", "__gone", "__ck", "__salt")
             )
         # Newly accepted rows are also first on their own keys, so the anti-joins
         # above remove them from the live set as well (a NULL-only row is
