@@ -60,7 +60,7 @@ class Vocabulary:
         order = np.argsort(pairs, kind="stable")
         self.pairs, self.ranks = pairs[order], order
         self.merged = np.array([ids[a + b] for a, b in spec["model"]["merges"]], dtype=np.int64)
-        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.words = regex.compile(r"\n|" + spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -68,70 +68,100 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return np.where((self.pairs[at] == wanted) & (left >= 0) & (right >= 0), self.ranks[at], _NO_RANK)
 
-    def split(self, word: str) -> list[bytes | int]:
-        """The parts of a white-space-free word: bytes to merge, or the id of a special token."""
-        if "<|" in word:
-            cut = self.specials.split(word)
-            return [y for x in cut for y in ([self.special[x]] if x in self.special else self._plain(x))]
-        return self._plain(word)
-
-    def _plain(self, word: str) -> list[bytes]:
-        if word.isascii():
-            word = word.lower()
-            return [word.encode()] if word.isalpha() else [x.encode() for x in self.words.findall(word)]
-        # Lower case goes letter by letter here, so a final sigma is no exception.
-        word = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        return [x.encode() for x in self.words.findall(word)]
-
-    def merge(self, parts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each part."""
-        out: list = [None] * len(parts)
+    @cached_property
+    def byte_ranks(self) -> np.ndarray:
+        """The rank of two neighbouring bytes, the second inside (0) or at the end (1) of a word."""
+        left = np.repeat(self.inner, 256)
+        return np.stack([self.rank(left, np.tile(right, 256)) for right in (self.inner, self.last)])
+
+    @cached_property
+    def rules(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.ranks.tolist(), strict=True))
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of white-space-free words, and where each word's ids begin and end among them."""
+        joined = "\n".join(words)
+        if not joined.isascii():
+            # Lower case goes letter by letter here, so a final sigma is no exception.
+            joined = unicodedata.normalize("NFC", joined).replace("Σ", "σ")
+        parts = joined.lower().split("\n") if words else []
+        # All words that aren't a single run of letters are cut at once, with a line break between.
+        mixed = [i for i, part in enumerate(parts) if not part.isalpha()]
+        cut = self.words.findall("\n".join([parts[i] for i in mixed]))
+        breaks = np.fromiter((p == "\n" for p in cut), dtype=np.int64, count=len(cut))
+        for i in mixed:
+            parts[i] = ""
+        ids, sizes = self._merge([*map(str.encode, parts), *(b"" if p == "\n" else p.encode() for p in cut)])
+        ends = np.cumsum(sizes)[: len(parts)]
+        begins = ends - sizes[: len(parts)]
+        if mixed:
+            lengths = np.bincount(np.cumsum(breaks), weights=sizes[len(parts) :], minlength=len(mixed)).astype(np.int64)
+            ends[mixed] = np.cumsum(lengths) + (ends[-1] if len(ends) else 0)
+            begins[mixed] = ends[mixed] - lengths
+        for i in [i for i in mixed if "<|" in words[i]]:
+            pieces_of_word = filter(None, self.specials.split(words[i]))
+            found = [[self.special[x]] if x in self.special else self._without_special(x) for x in pieces_of_word]
+            begins[i], ends[i] = len(ids), len(ids) + sum(map(len, found))
+            ids = np.concatenate([ids, *found]).astype(np.int64)
+        return ids, begins, ends
+
+    def _without_special(self, text: str) -> np.ndarray:
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return self._merge([p.encode() for p in self.words.findall(text)])[0]
+
+    def _merge(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts one after another, and how many each part has."""
+        data = np.frombuffer(b"".join(parts), dtype=np.uint8)
         lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
+        starts = np.cumsum(lengths) - lengths
+        sizes, found = np.zeros(len(parts), dtype=np.int64), []
         for narrower, width in pairwise((0, 4, 8, 16, LONG_WORD)):
             group = np.flatnonzero((lengths > narrower) & (lengths <= width))
             if len(group):
-                symbols, sizes = self._merge_short([parts[i] for i in group], lengths[group], width)
-                for i, row, size in zip(group.tolist(), symbols, sizes.tolist(), strict=True):
-                    out[i] = row[:size]
-        for i in np.flatnonzero(lengths > LONG_WORD):
-            out[i] = self._merge_long(parts[i])
-        return out
-
-    def _merge_short(self, parts: list[bytes], lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+                symbols, sizes[group] = self._merge_short(data, starts[group], lengths[group], width)
+                found.append((group, symbols))
+        for i in np.flatnonzero(lengths > LONG_WORD).tolist():
+            symbols = self._merge_long(parts[i])
+            sizes[i] = len(symbols)
+            found.append((np.array([i]), symbols[None, :]))
+        ends = np.cumsum(sizes)
+        ids = np.zeros(int(sizes.sum()), dtype=np.int64)
+        for group, symbols in found:
+            columns = np.arange(symbols.shape[1])
+            used = columns < sizes[group][:, None]
+            ids[((ends - sizes)[group][:, None] + columns)[used]] = symbols[used]
+        return ids, sizes
+
+    def _merge_short(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int):
         """Merge many words side by side: in each round, every word's first pair of lowest rank."""
-        raw = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in parts), dtype=np.uint8).reshape(-1, width)
         columns = np.arange(width)
-        symbols = np.where(columns < lengths[:, None], self.inner[raw], -1)
-        rows = np.arange(len(parts))
+        raw = data[np.minimum(starts[:, None] + columns, len(data) - 1)].astype(np.int64)
+        rows = np.arange(len(starts))
+        symbols = np.full((len(starts), width + 1), -1, dtype=np.int64)
+        symbols[:, :-1] = np.where(columns < lengths[:, None], self.inner[raw], -1)
         symbols[rows, lengths - 1] = self.last[raw[rows, lengths - 1]]
-        symbols = np.pad(symbols, ((0, 0), (0, 1)), constant_values=-1)
-        ranks = self.rank(symbols[:, :-1], symbols[:, 1:])
-        done, sizes = symbols.copy(), lengths.copy()
+        ranks = np.full((len(starts), width), _NO_RANK, dtype=np.int64)
+        ends = (columns[1:] == lengths[:, None] - 1).astype(np.int64)
+        pairs = self.byte_ranks[ends, raw[:, :-1] * 256 + raw[:, 1:]]
+        ranks[:, :-1] = np.where(columns[1:] < lengths[:, None], pairs, _NO_RANK)
+        done, sizes = np.empty_like(symbols), lengths.copy()
         while len(rows):
             at = ranks.argmin(axis=1)
             best = ranks[np.arange(len(rows)), at]
             more = best < _NO_RANK
             done[rows[~more]] = symbols[~more]
             rows, symbols, ranks, at, best = rows[more], symbols[more], ranks[more], at[more], best[more]
-            if not len(rows):
-                break
             each = np.arange(len(rows))
             sizes[rows] -= 1
-            after = columns >= at[:, None] + 1
+            after = columns > at[:, None]
             symbols[:, :-1] = np.where(after, symbols[:, 1:], symbols[:, :-1])
             symbols[each, at] = self.merged[best]
             ranks[:, :-1] = np.where(after[:, :-1], ranks[:, 1:], ranks[:, :-1])
             ranks[each, at] = self.rank(symbols[each, at], symbols[each, at + 1])
-            before = at > 0
-            ranks[each[before], at[before] - 1] = self.rank(
-                symbols[each[before], at[before] - 1], symbols[each[before], at[before]]
-            )
+            each, at = each[at > 0], at[at > 0]
+            ranks[each, at - 1] = self.rank(symbols[each, at - 1], symbols[each, at])
         return done, sizes
 
-    @cached_property
-    def rules(self) -> dict[int, int]:
-        return dict(zip(self.pairs.tolist(), self.ranks.tolist(), strict=True))
-
     def _merge_long(self, part: bytes) -> np.ndarray:
         symbols = [*self.inner[list(part[:-1])].tolist(), int(self.last[part[-1]])]
         following, previous = [*range(1, len(symbols)), -1], [-1, *range(len(symbols) - 1)]
@@ -155,42 +185,58 @@ class Vocabulary:
                 heapq.heappush(heap, x)
         return np.array([s for s in symbols if s >= 0])
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words one after another, and where each word's begin and end."""
-        parts = [self.split(w) for w in words]
-        plain = {p: None for ps in parts for p in ps if isinstance(p, bytes)}
-        ids = dict(zip(plain, self.merge(list(plain)), strict=True))
-        coded = [[ids[p] if isinstance(p, bytes) else np.array([p]) for p in ps] for ps in parts]
-        sizes = [sum(map(len, c)) for c in coded]
-        flat = [x for c in coded for x in c]
-        return np.concatenate(flat) if flat else np.zeros(0, np.int64), np.cumsum([0, *sizes])
-
 
 class Encoder:
-    """Encodes arrays of texts with a lexicon and, for words that it lacks, a vocabulary."""
+    """Encodes arrays of texts with a lexicon and, for words that it lacks, a vocabulary.
+
+    The ids of merged words are kept for the next texts, up to a number of words.
+    """
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
-        self.vocabulary, self.lexicon = vocabulary, lexicon
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, remembered: int = 1 << 20):
+        self.vocabulary, self.lexicon, self.remembered = vocabulary, lexicon, remembered
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, dtype=np.uint64)
+        self.begins = self.ends = np.zeros(0, dtype=np.int64)
+        self.ids = self.lexicon.ids.astype(np.int32)
+
+    def _learn(self, hashes: np.ndarray, words: TextWords, at: np.ndarray) -> None:
+        """Merge the words at ``at``, whose hashes are given."""
+        data = words.data.tobytes()
+        new = [data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)]
+        ids, begins, ends = self.vocabulary.encode_words(new)
+        hashes = np.concatenate([self.hashes, hashes])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.begins = np.concatenate([self.begins, begins + len(self.ids)])[order]
+        self.ends = np.concatenate([self.ends, ends + len(self.ids)])[order]
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+
+    def _known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), dtype=np.int64), np.zeros(len(hashes), dtype=bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return at, self.hashes[at] == hashes
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = TextWords(texts)
-        _, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        starts, ends = words.starts[first], words.ends[first]
-        place = self.lexicon.find(words.data, starts, ends)
+        hashes, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        place = self.lexicon.find(words.data, words.starts[first], words.ends[first])
         unseen = np.flatnonzero(place < 0)
-        data = words.data.tobytes()
-        merged, bounds = self.vocabulary.encode_words(
-            [data[a:b].decode() for a, b in zip(starts[unseen].tolist(), ends[unseen].tolist(), strict=True)]
-        )
-        pool = np.concatenate([self.lexicon.ids, merged])
-        begin = self.lexicon.bounds[np.maximum(place, 0)]
-        end = self.lexicon.bounds[np.maximum(place, 0) + 1] if len(self.lexicon.bounds) > 1 else begin.copy()
-        begin[unseen], end[unseen] = bounds[:-1] + len(self.lexicon.ids), bounds[1:] + len(self.lexicon.ids)
-        sizes = (end - begin)[which]
-        ends_of_words = np.concatenate([[0], np.cumsum(sizes)])
-        ids = pool[np.repeat(begin[which] - ends_of_words[:-1], sizes) + np.arange(ends_of_words[-1])]
-        offsets = ends_of_words[words.bounds]
-        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
+        if len(self.hashes) > self.remembered:
+            self._forget()
+        new = unseen[~self._known(hashes[unseen])[1]]
+        self._learn(hashes[new], words, first[new])
+        begins, ends = np.zeros((2, len(hashes)), dtype=np.int64)
+        seen = place >= 0
+        begins[seen], ends[seen] = self.lexicon.bounds[place[seen]], self.lexicon.bounds[place[seen] + 1]
+        at, _ = self._known(hashes[unseen])
+        begins[unseen], ends[unseen] = (self.begins[at], self.ends[at]) if len(at) else (0, 0)
+        sizes = (ends - begins)[which]
+        done = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(begins[which] - done[:-1], sizes) + np.arange(done[-1])]
+        return pa.ListArray.from_arrays(pa.array(done[words.bounds].astype(np.int32)), pa.array(ids))
 
 
 @lru_cache(maxsize=2)
@@ -236,8 +282,8 @@ class Codec:
             content = file.read()
         vocabulary, spark = Vocabulary(content), texts.sparkSession
         words = frequent_words(texts)
-        ids, bounds = vocabulary.encode_words([w.decode() for w in words])
-        outputs = {w: ids[a:b].tolist() for w, a, b in zip(words, bounds[:-1], bounds[1:], strict=True)}
+        ids, begins, ends = vocabulary.encode_words([w.decode() for w in words])
+        outputs = {w: ids[a:b].tolist() for w, a, b in zip(words, begins, ends, strict=True)}
         self.vocabulary = share_file(spark, "vocabulary.json", content.encode())
         self.lexicon = share_file(spark, "lexicon.npy", compile_lexicon(outputs))
 
@@ -251,7 +297,8 @@ class Codec:
             coded = [encoder.encode(piece.column("text")) for piece in pieces(batch, "text")]
             return pa.concat_arrays(coded) if coded else pa.array([], pa.list_(pa.int32()))
 
-        return F.arrow_udf(encode, "array<int>")(text)
+        # Not to be repeated in each expression that uses the ids.
+        return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The token strings of ids, joined by one space; special tokens are kept."""
