@@ -118,6 +118,9 @@ class TextWords:
     def window_hashes(self, starts: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
         return _range_hashes(self.hashes(seed), starts, starts + length, seed)
 
+    def sequence_hashes(self, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+        return _range_hashes(self.hashes(seed), starts, ends, seed)
+
     def covered(self, starts: np.ndarray, length: int) -> np.ndarray:
         """Which words lie in one of the windows that begin at ``starts`` (each given once)."""
         change = np.zeros(len(self.starts) + 1, dtype=np.int64)
