@@ -107,8 +107,11 @@ class TextWords:
         """Each word's place in its text, from 0."""
         return np.arange(len(self.starts)) - np.repeat(self.bounds[:-1], self.counts)
 
+    def byte_hashes(self, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+        return _range_hashes(_byte_values(seed)[self.data], starts, ends, seed)
+
     def hashes(self, seed: int = 0) -> np.ndarray:
-        return _range_hashes(_byte_values(seed)[self.data], self.starts, self.ends, seed)
+        return self.byte_hashes(self.starts, self.ends, seed)
 
     def window_starts(self, length: int) -> np.ndarray:
         """Words that start a window of ``length`` words within their text."""
