@@ -192,7 +192,7 @@ class Encoder:
     The ids of merged words are kept for the next texts, up to a number of words.
     """
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, remembered: int = 1 << 20):
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, remembered: int = 1 << 19):
         self.vocabulary, self.lexicon, self.remembered = vocabulary, lexicon, remembered
         self._forget()
 

@@ -71,7 +71,7 @@ def _search(k: int):
         return flat.astype(kind).reshape(side.num_rows, -1)
 
     def run(queries: pa.Table, stored: pa.Table) -> pa.Table:
-        out = [np.zeros((0, 2), dtype=np.int64)]
+        out, cosines = [np.zeros((0, 2), dtype=np.int64)], [np.zeros(0)]
         if queries.num_rows and stored.num_rows:
             vectors, codes = table(stored, "vector", np.float64), table(stored, "code", np.uint8).view(np.uint64).ravel()
             unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -84,11 +84,14 @@ def _search(k: int):
                 row = np.repeat(np.arange(len(block)), best.shape[1])
                 found = np.isfinite(near[row, best.ravel()])
                 out.append(np.stack([row[found] + start, best.ravel()[found]], axis=1))
+                cosines.append(near[row, best.ravel()][found] / np.linalg.norm(block, axis=1)[row[found]])
         pairs = np.concatenate(out)
         return pa.table(
             {
                 "query_key": queries.column("query_key").take(pa.array(pairs[:, 0])),
                 "vector_key": stored.column("vector_key").take(pa.array(pairs[:, 1])),
+                # Rounded, as the last digits depend on what else is in the group.
+                "cosine": pa.array(np.concatenate(cosines).round(12)),
             }
         )
 
@@ -143,8 +146,14 @@ def nearest_vectors(
     stored = stored.withColumn("s", F.pmod("vector_key", F.lit(stored_groups))).withColumn("q", _all(asked_groups))
     probes = probes.withColumn("q", F.pmod("query_key", F.lit(asked_groups))).withColumn("s", _all(stored_groups))
     keys = ["part", "value", "s", "q"]
-    pairs = probes.groupBy(keys).cogroup(stored.groupBy(keys)).applyInArrow(_search(k), "query_key long, vector_key long")
-    return _ranked(written(pairs.distinct(), "near-pairs"), coded, ids, k).withColumnRenamed("id", id_col)
+    pairs = probes.groupBy(keys).cogroup(stored.groupBy(keys)).applyInArrow(
+        _search(k), "query_key long, vector_key long, cosine double"
+    )
+    # A pair is found in up to 8 parts. One vector more than asked for is kept, as the
+    # query's own isn't an answer, and one for the rounding.
+    by_cosine = Window.partitionBy("query_key").orderBy(F.desc("cosine"))
+    best = pairs.withColumn("place", F.dense_rank().over(by_cosine)).filter(F.col("place") <= k + 2)
+    return _ranked(written(best.select("query_key", "vector_key").distinct(), "near-pairs"), coded, ids, k).withColumnRenamed("id", id_col)
 
 
 def _groups(rows: int) -> int:
@@ -160,12 +169,9 @@ def _ranked(pairs: DataFrame, coded: DataFrame, ids: DataFrame, k: int) -> DataF
     asked = coded.select(F.col("vector_key").alias("query_key"), F.col("vector").alias("asked"))
     scored = pairs.join(asked, "query_key").join(coded.select("vector_key", "vector"), "vector_key")
     scored = scored.select("query_key", "vector_key", _cosine(F.col("asked"), F.col("vector")).alias("score"))
-    by_score = Window.partitionBy("query_key").orderBy(F.desc("score"), "vector_key")
-    # One vector more than asked for, as the query's own row isn't an answer.
-    best = scored.withColumn("place", F.rank().over(by_score)).filter(F.col("place") <= k + 1).drop("place")
     by_id = Window.partitionBy("vector_key").orderBy("id")
     first = ids.withColumn("copy", F.row_number().over(by_id)).filter(F.col("copy") <= k + 1)
-    answers = best.join(first.select("vector_key", "id"), "vector_key").select("query_key", "id", "score")
+    answers = scored.join(first.select("vector_key", "id"), "vector_key").select("query_key", "id", "score")
     queries = ids.filter("asks").select(F.col("vector_key").alias("query_key"), F.col("id").alias("query_id"))
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (

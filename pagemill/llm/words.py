@@ -44,8 +44,7 @@ def _byte_values(seed: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _make_powers(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64, and the powers of its inverse."""
     base = (0x9E3779B97F4A7C15 + 8 * seed * 0x632BE59BD9B4E019) % 2**64 | 5
     out = []
@@ -56,6 +55,11 @@ def _powers(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+@lru_cache(maxsize=2)
+def _piece_powers(seed: int) -> tuple[np.ndarray, np.ndarray]:
+    return _make_powers(PIECE_BYTES + 1, seed)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """A bijective scramble of 64-bit values (so that every bit depends on every bit)."""
     x = values.astype(np.uint64)
@@ -66,8 +70,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
     """Hashes of the value sequences values[start:end], from one running sum."""
-    size = 1 << max(10, int(len(values) + 1).bit_length())
-    powers, inverses = _powers(size, seed)
+    # Only a text that is a piece of its own can be longer.
+    powers, inverses = _piece_powers(seed) if len(values) <= PIECE_BYTES else _make_powers(len(values) + 1, seed)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * powers[: len(values)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverses[starts])
