@@ -113,6 +113,11 @@ class _PageParser(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         start = self._offset()
+        if tag == "a" and self._anchor_pieces:
+            # Links don't nest: a new one ends the one that is open, and what is open in it.
+            outer = self._stack.index(next(iter(self._anchor_pieces)))
+            while len(self._stack) > outer:
+                self._finish(self._stack.pop(), start)
         raw = self.get_starttag_text() or ""
         self._open(tag, attrs, start, start + len(raw), tag in VOID_TAGS)
 
@@ -121,6 +126,12 @@ class _PageParser(HTMLParser):
         raw = self.get_starttag_text() or ""
         self._open(tag, attrs, start, start + len(raw), True)
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...`` like a comment: CDATA to its end, anything else to the next ``>``."""
+        mark = "]]>" if self.rawdata.startswith("<![CDATA[", i) else ">"
+        end = self.rawdata.find(mark, i)
+        return len(self.rawdata) if end < 0 else end + len(mark)
+
     def handle_endtag(self, tag):
         stack = self._stack
         for depth in range(len(stack) - 1, -1, -1):
@@ -167,15 +178,8 @@ def parse_page(html: str | None) -> tuple[str | None, list[dict] | None]:
     if html is None:
         return None, None
     parser = _PageParser(html)
-    try:
-        parser.feed(html)
-        return parser.finish_document()
-    except Exception:
-        # html.parser raises only on pathological declarations; keep what was parsed.
-        end = len(html)
-        while parser._stack:
-            parser._finish(parser._stack.pop(), end)
-        return "".join(parser._text_parts), parser.nodes
+    parser.feed(html)
+    return parser.finish_document()
 
 
 _ARROW_NODE = pa.struct(

@@ -31,12 +31,19 @@ def is_html_file(path: Column, content: Column) -> Column:
     )
 
 
+# Two noncharacters, which texts for interchange don't hold.
+_SET_ASIDE = "\ufdd0\ufdd1"
+
+
 def decode_page_bytes(content: Column) -> tuple[Column, Column]:
     """(text, valid_utf8): UTF-8 text with invalid byte sequences dropped and CRLF /
     lone CR turned into LF, and whether the bytes were valid UTF-8 as given."""
     raw = content.cast("string")
     valid = F.is_valid_utf8(raw)
-    repaired = F.when(valid, raw).otherwise(F.replace(F.make_valid_utf8(raw), F.lit("\ufffd"), F.lit("")))
+    # A replacement character that is in the file itself is set aside during the repair.
+    aside = F.replace(raw, F.lit("\ufffd"), F.lit(_SET_ASIDE))
+    dropped = F.replace(F.make_valid_utf8(aside), F.lit("\ufffd"), F.lit(""))
+    repaired = F.when(valid, raw).otherwise(F.replace(dropped, F.lit(_SET_ASIDE), F.lit("\ufffd")))
     return F.regexp_replace(repaired, r"\r\n?", "\n"), valid
 
 

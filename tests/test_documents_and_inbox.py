@@ -74,3 +74,9 @@ def test_read_page_folder_and_seed_csv(spark, scratch_dir):
     )
     rows = sorted(tuple(r) for r in read_seed_csv(spark, csv_path, schema).collect())
     assert rows == [(1, "Summit State University", "Recruiter"), (2, "", "product manager ")]
+
+
+def test_genuine_replacement_characters_survive_the_repair(spark):
+    files = spark.createDataFrame([("inbox/a.html", bytearray("x�y".encode() + b"\xffz"))], "file_name string, content binary")
+    row = scan_inbox(files).first()
+    assert (row["text"], row["valid_utf8"]) == ("x�yz", False)

@@ -52,3 +52,15 @@ def test_attributes_and_classes():
 def test_null_and_empty_pages():
     assert parse_page(None) == (None, None)
     assert parse_page("") == ("", [])
+
+
+def test_text_after_unknown_sections_is_kept():
+    for section in ("<![foo]>", "<![]>", "<![x-data]>", "<![CDATA[ a > b ]]>"):
+        text, nodes = parse_page(f"<b>a</b>{section}<i>later</i>")
+        assert text == "alater"
+        assert [n["tag"] for n in nodes] == ["b", "i"]
+
+
+def test_unclosed_links_do_not_nest():
+    _, nodes = parse_page("<p>" + "<a href='x'>word " * 500 + "</p>")
+    assert sum(len(n["tight_text"] or "") for n in nodes) == 4 * 500
