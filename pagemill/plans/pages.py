@@ -212,9 +212,6 @@ def next_page_links(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- crawl frontier
 
-# Request templates of the three seeded sweeps.
-DIRECTORY_SEARCH = DIRECTORY_ORIGIN + "/search?search_terms={term}&geo_location_terms={place}"
-PROFILE_SEARCH = SEARCH_ORIGIN + "/search?q={query}"
 PROFILE_SITE = "proflink.test/in"
 
 
@@ -260,7 +257,10 @@ def crawl_frontier(
         F.col("page_id"),
         F.coalesce(F.col("next_url"), F.when(F.col("next_page_no").isNotNull(), vendor_url)).alias("url"),
     )
-    return city_rows.unionByName(search_rows).unionByName(next_rows).where(F.col("url").isNotNull())
+    requests = city_rows.unionByName(search_rows).unionByName(next_rows).where(F.col("url").isNotNull())
+    # Several seeds or pages may ask for the same address; it is fetched once, for the first.
+    first = F.min(F.struct("kind", "seed_id", "page_id")).alias("first")
+    return requests.groupBy("url").agg(first).select("first.*", "url")
 
 
 # ---------------------------------------------------------------- archive and capture quality
