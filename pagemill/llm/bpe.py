@@ -192,7 +192,7 @@ class Encoder:
     The ids of merged words are kept for the next texts, up to a number of words.
     """
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, remembered: int = 1 << 19):
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, remembered: int = 1 << 17):
         self.vocabulary, self.lexicon, self.remembered = vocabulary, lexicon, remembered
         self._forget()
 
@@ -239,13 +239,13 @@ class Encoder:
         return pa.ListArray.from_arrays(pa.array(done[words.bounds].astype(np.int32)), pa.array(ids))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _vocabulary(name: str) -> Vocabulary:
     with open(SparkFiles.get(name), encoding="utf-8") as file:
         return Vocabulary(file.read())
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(vocabulary: str, lexicon: str) -> Encoder:
     return Encoder(_vocabulary(vocabulary), Lexicon(SparkFiles.get(lexicon)))
 
@@ -306,8 +306,13 @@ class Codec:
 
         def decode(lists: pa.Array) -> pa.Array:
             token = _vocabulary(name).tokens.__getitem__
-            texts = [" ".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else None for x in lists]
-            return pa.array(texts, pa.string())
+            # A few hundred texts at a time, so that few Python strings exist at once.
+            done = []
+            for start in range(0, len(lists), 256):
+                part = lists.slice(start, 256)
+                texts = [" ".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else None for x in part]
+                done.append(pa.array(texts, pa.string()))
+            return pa.concat_arrays(done) if done else pa.array([], pa.string())
 
         return F.arrow_udf(decode, "string")(ids)
 
