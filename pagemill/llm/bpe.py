@@ -11,7 +11,7 @@ import heapq
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 from itertools import pairwise
 
@@ -289,6 +289,10 @@ class Codec:
 
     def encode(self, text: Column) -> Column:
         """The token ids of a whole text; none for a null or empty text."""
+        # Not to be repeated in each expression that uses the ids.
+        return F.arrow_udf(self.encode_function(), "array<int>").asNondeterministic()(text)
+
+    def encode_function(self) -> Callable[[pa.Array], pa.Array]:
         names = (self.vocabulary, self.lexicon)
 
         def encode(texts: pa.Array) -> pa.Array:
@@ -297,11 +301,13 @@ class Codec:
             coded = [encoder.encode(piece.column("text")) for piece in pieces(batch, "text")]
             return pa.concat_arrays(coded) if coded else pa.array([], pa.list_(pa.int32()))
 
-        # Not to be repeated in each expression that uses the ids.
-        return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
+        return encode
 
     def decode(self, ids: Column) -> Column:
         """The token strings of ids, joined by one space; special tokens are kept."""
+        return F.arrow_udf(self.decode_function(), "string")(ids)
+
+    def decode_function(self) -> Callable[[pa.Array], pa.Array]:
         name = self.vocabulary
 
         def decode(lists: pa.Array) -> pa.Array:
@@ -314,7 +320,17 @@ class Codec:
                 done.append(pa.array(texts, pa.string()))
             return pa.concat_arrays(done) if done else pa.array([], pa.string())
 
-        return F.arrow_udf(decode, "string")(ids)
+        return decode
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of ids and decoded, from one Python worker per task instead of two."""
+        encode, decode = self.encode_function(), self.decode_function()
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], names=["ids", "decoded"])
+
+        return F.arrow_udf(both, "ids array<int>, decoded string").asNondeterministic()(text)
 
 
 def encode_documents(docs: DataFrame, vocabulary_file: str, text_col: str = "text") -> tuple[DataFrame, Codec]:
@@ -330,10 +346,10 @@ def default_vocabulary() -> str:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as a token count and digests."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    coded, codec = encode_documents(docs, default_vocabulary())
-    return coded.select(
+    codec = Codec(docs, default_vocabulary())
+    return docs.select("doc_id", codec.round_trip(F.col("text")).alias("coded")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
