@@ -14,31 +14,48 @@ from pagemill.llm import bpe, near_duplicates, quality_rules, repeated_passages,
 from pagemill.llm.tables import row_key, written
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` as one struct column, so that no column of a stage meets one of the same name."""
+    return docs.select(F.struct("*").alias("doc"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return _packed(docs).withColumn("row_key", row_key("doc.doc_id", "doc.text"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     model = quality_rules.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return quality_rules.apply_quality_rules(docs, model).filter("quality.kept").drop("quality")
+    return quality_rules.apply_quality_rules(_packed(docs), model, "doc.text").filter("quality.kept").select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
-    classes = near_duplicates.join_near_duplicates(docs)
-    repeated = written(classes.filter("doc_id != class_id").select("doc_id"), "repeated-documents")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each class of near duplicates: the one with the smallest id.
+
+    Of a row that occurs several times, one stays.
+    """
+    linked = written(near_duplicates.join_near_duplicates(docs).filter("n_links > 0"), "linked-documents")
+    first = linked.filter("row_key = class_row").groupBy("row_key").count()
+    several = written(first.filter("count > 1").select("row_key"), "rows-that-repeat")
+    others = linked.filter("row_key != class_row").select("row_key")
+    single = _keyed(docs).join(written(others.union(several), "repeated-documents"), "row_key", "left_anti")
+    one_of_several = _keyed(docs).join(several, "row_key").dropDuplicates(["row_key"])
+    return single.select("doc.*").union(one_of_several.select("doc.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that occur more than once; texts without one stay as they are."""
-    cut = repeated_passages.remove_repeated_passages(docs)
-    text = F.when(F.col("kept.n_removed") > 0, F.col("kept.text")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = repeated_passages.remove_repeated_passages(_packed(docs), id_col="doc.doc_id", text_col="doc.text")
+    text = F.when(F.col("kept.n_removed") > 0, F.col("kept.text")).otherwise(F.col("doc.text"))
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return cut.select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each document as often as the mix asks; its copies are rows of their own."""
     mix = source_mix.mix_sources(docs).filter("copies > 0").select("row_key", "copies").dropDuplicates(["row_key"])
-    taken = docs.withColumn("row_key", row_key("doc_id", "text")).join(mix, "row_key")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    taken = _keyed(docs).join(mix, "row_key")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -203,11 +203,11 @@ def _exact_links(texts: DataFrame, clusters: DataFrame, docs: DataFrame) -> Data
 
 
 def join_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, row_key, class_id and n_links.
+    """One row per document: id, row_key, class_id, class_row and n_links.
 
     ``n_links`` counts the other documents that are similar enough, copies included.
     ``class_id`` is the smallest id among all documents that links connect, directly or
-    through others.  A document without links, and a null or empty text, is its own
+    through others, and ``class_row`` the row_key of a document with that id.  A document without links, and a null or empty text, is its own
     class.  Texts of one to four words are alike when they are equal.  A row that occurs
     twice is two documents.  Rows with a null id can be linked; a class of only such rows
     has a null class_id.
@@ -235,10 +235,14 @@ def join_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.coalesce("component", "text_key").alias("class"),
     )
     placed = written(sketched.select("doc_id", "row_key", "text_key").join(written(known, "known"), "text_key"), "placed")
-    names = written(placed.groupBy("class").agg(F.min("doc_id").alias("class_id")), "class-names")
-    joined = placed.join(names, "class").select("doc_id", "row_key", "class_id", "n_links")
+    # Null ids come last.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    names = written(placed.groupBy("class").agg(first), "class-names")
+    class_columns = F.col("first.doc_id").alias("class_id"), F.col("first.row_key").alias("class_row")
+    joined = placed.join(names, "class").select("doc_id", placed["row_key"], *class_columns, "n_links")
     empty = texts.filter(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    alone = empty.select("doc_id", "row_key", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
+    own_class = F.col("doc_id").alias("class_id"), F.col("row_key").alias("class_row")
+    alone = empty.select("doc_id", "row_key", *own_class, F.lit(0).cast("long").alias("n_links"))
     return joined.union(alone).withColumnRenamed("doc_id", id_col)
 
 
