@@ -29,6 +29,10 @@ FIT_ROWS = 4000
 WORD_BUCKETS = 1 << 10
 CHARACTER_BUCKETS = 1 << 11
 
+# Texts are judged in pieces of this size: each row takes a number per bucket, whatever its length.
+PIECE_BYTES = 1 << 20
+PIECE_ROWS = 512
+
 _SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -141,7 +145,7 @@ def fit(rows: np.ndarray, low: np.ndarray, rounds: int = 300, penalty: float = 1
 
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in pieces(batch, "text"):
+        for piece in pieces(batch, "text", PIECE_BYTES, PIECE_ROWS):
             rows = [r.astype(np.float16).tobytes() for r in features(TextWords(piece.column("text")))]
             yield pa.RecordBatch.from_arrays([piece.column("low"), pa.array(rows, pa.binary())], names=["low", "row"])
 
@@ -172,7 +176,7 @@ def apply_quality_rules(docs: DataFrame, model: QualityModel, text_col: str = "t
     def judge(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], names=["text"])
         out = []
-        for piece in pieces(batch, "text"):
+        for piece in pieces(batch, "text", PIECE_BYTES, PIECE_ROWS):
             words = TextWords(piece.column("text"))
             columns = signals(words)
             low = model.low_quality(features(words))

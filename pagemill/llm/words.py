@@ -22,13 +22,18 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into consecutive runs of rows holding about PIECE_BYTES of text."""
+def pieces(
+    batch: pa.RecordBatch, column: str, size: int = PIECE_BYTES, rows: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into consecutive runs of rows holding about ``size`` bytes of text.
+
+    ``rows`` bounds the rows of a run, for work that needs memory for each row.
+    """
     ends = _offsets(batch.column(column))
     start = 0
     while start < batch.num_rows:
-        stop = int(np.searchsorted(ends, ends[start] + PIECE_BYTES, side="right")) - 1
-        stop = max(stop, start + 1)
+        stop = int(np.searchsorted(ends, ends[start] + size, side="right")) - 1
+        stop = max(min(stop, start + (rows or stop)), start + 1)
         yield batch.slice(start, stop - start)
         start = stop
 
