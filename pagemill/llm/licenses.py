@@ -1,19 +1,29 @@
-"""Find the licence of every file: from a notice in its text, or else from the licence file
-in the nearest directory above it.
+"""Find the licence of every file: from its text, or else from the licence file in the nearest
+directory above it.
 
-Texts are cut into sentences and lines.  Each is compared with known notices by the cosine
-of sparse TF-IDF vectors, whose document frequencies are counted over all files.  All steps
-are built-in DataFrame operations.
+Three kinds of passages are compared with known wordings by the cosine of sparse TF-IDF
+vectors, whose document frequencies are counted over all files:
+
+- sentences and lines, with one-line notices;
+- the comment that opens a file, or all of a licence file, with whole licences and headers;
+- what follows the opening words of a whole licence or header, anywhere in a file.
+
+Only letters and digits count, so line breaks and comment marks make no difference.  All
+steps are built-in DataFrame operations.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagemill.llm.license_templates import license_templates
 from pagemill.llm.tables import row_key, written
 
 #: (licence, notice)
@@ -39,6 +49,17 @@ LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 
 _TERM = r"[0-9]+(?:\.[0-9]+)*|[a-z]+"
 _SENTENCE_END = r"\n|[.!?;]\s+"
+_WORD, _GAP = "[a-z0-9]+", "[^a-z0-9]++"
+
+# Words that open a licence or header; fewer would also match mentions of its name.
+OPENING_WORDS = 8
+
+# All comments and blank lines at the top.
+_OPENING_COMMENT = (
+    r"(?i)^(?:<\?php\s++)?(?:\s*+(?:"
+    r"/\*[\s\S]*?\*/|<!--[\s\S]*?-->|\"\"\"[\s\S]*?\"\"\"|'''[\s\S]*?'''|\{-[\s\S]*?-\}|\(\*[\s\S]*?\*\)"
+    r"|(?:#|//|--|;|%|!|\.\.|\.\\\"|rem\b|dnl\b)[^\n]*+))++"
+)
 
 
 def _terms(text: Column) -> Column:
@@ -48,10 +69,10 @@ def _terms(text: Column) -> Column:
 def _inverse_frequencies(texts: DataFrame, vocabulary: list[str]) -> tuple[dict[str, float], float]:
     """Weights of the notices' terms by the share of files that hold them, and the weight of
     a term that no file holds.  Only counts for the notices' terms reach the driver."""
-    held = F.array_intersect(_terms(F.col("text")), F.array(*map(F.lit, vocabulary)))
-    counts = texts.select(F.explode(F.concat(held, F.array(F.lit("")))).alias("term")).groupBy("term").count()
-    found = {r["term"]: r["count"] for r in counts.collect()}
-    total = found.pop("", 0)
+    terms = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    known = F.broadcast(texts.sparkSession.createDataFrame([(t,) for t in vocabulary], "term string"))
+    found = {r["term"]: r["count"] for r in terms.join(known, "term", "left_semi").groupBy("term").count().collect()}
+    total = texts.filter(F.col("text").isNotNull()).count()
     return {t: math.log((total + 1) / (found.get(t, 0) + 1)) + 1 for t in vocabulary}, math.log(total + 1) + 1
 
 
@@ -71,54 +92,94 @@ def _telling_terms(vectors: list[dict[str, float]], similarity: float) -> set[st
     return telling
 
 
-def find_notices(
-    files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, similarity: float = SIMILARITY
+def _best_matches(
+    passages: DataFrame, templates: list[tuple[str, dict[str, float]]], weights: dict[str, float], unknown: float, similarity: float
 ) -> DataFrame:
-    """(row_key, license, score) for files (row_key, text) that hold a licence notice.
-
-    The best match counts; ties go to the first name.
-    """
-    split = [(name, re.findall(_TERM, notice.lower())) for name, notice in notices]
-    vocabulary = sorted({t for _, terms in split for t in terms})
-    weights, unknown = _inverse_frequencies(files, vocabulary)
-    vectors = [{t: terms.count(t) * weights[t] for t in terms} for _, terms in split]
-    telling = "|".join(re.escape(t) for t in sorted(_telling_terms(vectors, similarity)))
-    sentences = (
-        files.select("row_key", F.posexplode(F.split("text", _SENTENCE_END)).alias("place", "sentence"))
-        .filter(F.col("sentence").rlike(rf"(?i)(?<![a-z0-9])({telling})(?![a-z0-9])"))
-        .select("row_key", "place", F.explode(_terms(F.col("sentence"))).alias("term"))
-        .groupBy("row_key", "place", "term")
-        .agg(F.count("*").alias("n"))
-    )
+    """(row_key, license, score) of the passages (row_key, passage), the best for each row."""
+    lengths = [math.sqrt(sum(w * w for w in vector.values())) for _, vector in templates]
+    terms = sorted({t for _, vector in templates for t in vector})
     rows = [
-        (term, weights[term], i, name, weight / math.sqrt(sum(w * w for w in vector.values())))
-        for i, ((name, _), vector) in enumerate(zip(split, vectors, strict=True))
-        for term, weight in vector.items()
+        (t, weights[t], *(vector.get(t, 0.0) / length for (_, vector), length in zip(templates, lengths, strict=True)))
+        for t in terms
     ]
-    schema = "term string, weight double, notice int, license string, share double"
-    known = files.sparkSession.createDataFrame(rows, schema)
-    per_term = known.groupBy("term").agg(
-        F.first("weight").alias("weight"), F.collect_list(F.struct("notice", "license", "share")).alias("in_notices")
+    shares = [f"share{i}" for i in range(len(templates))]
+    schema = ", ".join(f"{c} double" for c in ["weight", *shares])
+    # The templates are a fixed list, so this table has a few thousand rows at most.
+    known = F.broadcast(passages.sparkSession.createDataFrame(rows, f"term string, {schema}"))
+    counted = (
+        passages.withColumn("place", F.monotonically_increasing_id())
+        .select("row_key", "place", F.explode(_terms(F.col("passage"))).alias("term"))
+        .groupBy("row_key", "place", "term")
+        .agg(F.count("*").alias("n"))
     )
-    # The notices are a fixed list, so this table has a few hundred rows at most.
-    weighed = sentences.join(F.broadcast(per_term), "term", "left").withColumn(
-        "weight", F.col("n") * F.coalesce("weight", F.lit(unknown))
+    weighed = counted.join(known, "term", "left").withColumn(
+        "weight", (1 + F.log("n")) * F.coalesce("weight", F.lit(unknown))
     )
-    products = F.transform(
-        "in_notices", lambda m: F.struct(m["notice"].alias("notice"), m["license"].alias("license"), (m["share"] * F.col("weight")).alias("part"))
+    scored = weighed.groupBy("row_key", "place").agg(
+        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
+        *(F.sum(F.col("weight") * F.col(c)).alias(c) for c in shares),
     )
-    sentence = weighed.groupBy("row_key", "place").agg(
-        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"), F.flatten(F.collect_list(products)).alias("parts")
+    matches = F.array(
+        *(
+            F.struct((-F.round(F.coalesce(c, F.lit(0.0)) / F.col("length"), 9)).alias("score"), F.lit(name).alias("license"))
+            for c, (name, _) in zip(map(F.col, shares), templates, strict=True)
+        )
     )
-    scored = (
-        sentence.select("row_key", "place", "length", F.explode("parts").alias("p"))
-        .groupBy("row_key", "place", "p.notice", "p.license", "length")
-        .agg(F.sum("p.part").alias("dot"))
-        .withColumn("score", F.round(F.col("dot") / F.col("length"), 9))
-        .filter(F.col("score") >= similarity)
+    best = scored.select("row_key", F.array_min(matches).alias("best")).groupBy("row_key").agg(F.min("best").alias("best"))
+    return best.select("row_key", "best.license", (-F.col("best.score")).alias("score")).filter(F.col("score") >= similarity)
+
+
+def _long_passages(files: DataFrame, texts: tuple[tuple[str, str], ...]) -> DataFrame:
+    """(row_key, passage) of all that may be a whole licence or header."""
+    words = [re.findall(_WORD, text.lower()) for _, text in texts]
+    openings = sorted({(_GAP.join(w[:OPENING_WORDS]), max(len(w) - OPENING_WORDS, 0)) for w in words})
+    rare = {opening: max(opening.split(_GAP), key=len) for opening, _ in openings}
+
+    def holds(words: list[str]) -> Column:
+        """A plain search for a word of the opening, as patterns are slow on long texts."""
+        return F.exists(F.array(F.lower("text")), lambda text: reduce(or_, (F.contains(text, F.lit(w)) for w in words)))
+
+    # As long as the text that opens so; found by looking ahead, as one may lie in another.
+    following = [
+        F.when(
+            holds([rare[opening]]),
+            F.regexp_extract_all("text", F.lit(rf"(?i)(?<![a-z0-9])(?=({opening}(?:{_GAP}{_WORD}+){{0,{n}}}+))"), F.lit(1)),
+        ).otherwise(F.array().cast("array<string>"))
+        for opening, n in openings
+    ]
+    candidates = files.filter(holds(sorted(set(rare.values())))).filter(F.col("text").rlike(f"(?i){'|'.join(sorted(rare))}"))
+    opened = candidates.select("row_key", F.explode(F.flatten(F.array(*following))).alias("passage"))
+    whole = F.when(F.col("path").rlike(LICENCE_FILE), F.col("text")).otherwise(F.regexp_extract("text", _OPENING_COMMENT, 0))
+    return opened.unionByName(files.select("row_key", whole.alias("passage")).filter("passage != ''"))
+
+
+def find_notices(
+    files: DataFrame,
+    notices: tuple[tuple[str, str], ...] = NOTICES,
+    texts: tuple[tuple[str, str], ...] | None = None,
+    similarity: float = SIMILARITY,
+) -> DataFrame:
+    """(row_key, license, score) for files (row_key, path, text) that hold a licence or its notice.
+
+    ``texts`` are whole licences and headers, by default those of ``license_templates``.  They
+    go before one-line notices, as several licences share a sentence.  Then the best match
+    counts; ties go to the first name.
+    """
+    texts = license_templates() if texts is None else texts
+    split = [(name, re.findall(_TERM, text.lower())) for name, text in (*notices, *texts)]
+    weights, unknown = _inverse_frequencies(files, sorted({t for _, terms in split for t in terms}))
+    vectors = [(name, {t: (1 + math.log(n)) * weights[t] for t, n in Counter(terms).items()}) for name, terms in split]
+    short, long = vectors[: len(notices)], vectors[len(notices) :]
+    telling = "|".join(re.escape(t) for t in sorted(_telling_terms([v for _, v in short], similarity)))
+    sentences = files.select("row_key", F.explode(F.split("text", _SENTENCE_END)).alias("passage")).filter(
+        F.col("passage").rlike(rf"(?i)(?<![a-z0-9])({telling})(?![a-z0-9])")
     )
-    best = F.min(F.struct((-F.col("score")).alias("score"), "license")).alias("best")
-    return scored.groupBy("row_key").agg(best).select("row_key", "best.license", (-F.col("best.score")).alias("score"))
+    by_line = _best_matches(sentences, short, weights, unknown, similarity).withColumn("kind", F.lit(1))
+    if long:
+        by_text = _best_matches(_long_passages(files, texts), long, weights, unknown, similarity)
+        by_line = by_line.unionByName(by_text.withColumn("kind", F.lit(0)))
+    best = F.min(F.struct("kind", (-F.col("score")).alias("score"), "license")).alias("best")
+    return by_line.groupBy("row_key").agg(best).select("row_key", "best.license", (-F.col("best.score")).alias("score"))
 
 
 def _directory(path: Column) -> Column:
@@ -137,7 +198,7 @@ def scan_licenses(
     with a null path and no notice, has a null license.
     """
     keyed = files.select(F.col(id_col).alias("id"), "path", row_key(id_col, "text").alias("row_key"), "text")
-    own = written(find_notices(keyed.select("row_key", "text"), notices), "notices")
+    own = written(find_notices(keyed.select("row_key", "path", "text"), notices), "notices")
     found = written(keyed.select("id", "path", "row_key").join(own, "row_key", "left"), "file-notices")
     directory = _directory(F.col("path"))
 
