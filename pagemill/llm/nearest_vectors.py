@@ -4,7 +4,8 @@ Vectors are rotated so that the signs of their coordinates keep as much of them
 possible (iterative quantization) and are stored as 64-bit codes.  Each code is cut into
 8 parts, and each part is an index.  Two codes that differ in at most RADIUS bits differ
 in at most RADIUS // 8 bits in one part at least, so looking up all part values that near
-finds every code within the radius.  Those are ranked by their exact cosine.
+finds every code within the radius.  Those are ranked by their exact cosine.  Queries with
+too few vectors within the radius are compared with all of them.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def _coder(rotation: np.ndarray):
     return F.arrow_udf(encode, "array<short>")
 
 
-def _search(k: int):
+def _search(k: int, radius: int = RADIUS):
     """Ranks the vectors of one group for its queries."""
 
     def table(side: pa.Table, name: str, kind) -> np.ndarray:
@@ -79,7 +80,7 @@ def _search(k: int):
             for start in range(0, len(asked), 256):
                 block = asked[start : start + 256]
                 apart = np.bitwise_count(asked_codes[start : start + 256] ^ codes)
-                near = np.where(apart <= RADIUS, block @ unit.T, -np.inf)
+                near = np.where(apart <= radius, block @ unit.T, -np.inf)
                 best = np.argpartition(-near, min(k, len(unit) - 1), axis=1)[:, : k + 1]
                 row = np.repeat(np.arange(len(block)), best.shape[1])
                 found = np.isfinite(near[row, best.ravel()])
@@ -149,11 +150,31 @@ def nearest_vectors(
     pairs = probes.groupBy(keys).cogroup(stored.groupBy(keys)).applyInArrow(
         _search(k), "query_key long, vector_key long, cosine double"
     )
-    # A pair is found in up to 8 parts. One vector more than asked for is kept, as the
-    # query's own isn't an answer, and one for the rounding.
+    near_pairs = written(_best_pairs(pairs, k), "near-pairs")
+
+    # Its own vector is among those of each query, so k + 1 make k answers whatever the copies.
+    enough = near_pairs.groupBy("query_key").count().filter(F.col("count") > k)
+    short = asked.join(enough, asked["vector_key"] == enough["query_key"], "left_anti").select(
+        F.col("vector_key").alias("query_key"), F.col("vector").alias("query"), F.col("code").alias("query_code")
+    )
+    short = written(short.distinct(), "short-queries")
+    # Blocks of stored vectors meet blocks of queries.
+    stored_blocks, short_blocks = 1 + coded.count() // GROUP_ROWS, 1 + short.count() // GROUP_ROWS
+    every = coded.withColumn("s", F.pmod("vector_key", F.lit(stored_blocks))).withColumn("q", _all(short_blocks))
+    short = short.withColumn("q", F.pmod("query_key", F.lit(short_blocks))).withColumn("s", _all(stored_blocks))
+    further = short.groupBy("s", "q").cogroup(every.groupBy("s", "q")).applyInArrow(
+        _search(k, CODE_BITS), "query_key long, vector_key long, cosine double"
+    )
+    all_pairs = near_pairs.unionByName(written(_best_pairs(further, k), "further-pairs")).distinct()
+    return _ranked(all_pairs, coded, ids, k).withColumnRenamed("id", id_col)
+
+
+def _best_pairs(pairs: DataFrame, k: int) -> DataFrame:
+    """A pair may be found in several groups.  One vector more than asked for is kept, as the
+    query's own isn't an answer, and one for the rounding."""
     by_cosine = Window.partitionBy("query_key").orderBy(F.desc("cosine"))
     best = pairs.withColumn("place", F.dense_rank().over(by_cosine)).filter(F.col("place") <= k + 2)
-    return _ranked(written(best.select("query_key", "vector_key").distinct(), "near-pairs"), coded, ids, k).withColumnRenamed("id", id_col)
+    return best.select("query_key", "vector_key").distinct()
 
 
 def _groups(rows: int) -> int:

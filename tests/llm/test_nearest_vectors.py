@@ -53,3 +53,10 @@ def test_copies_give_the_smallest_ids(spark):
 def test_few_and_no_vectors(spark):
     assert search(spark, [(0, [1.0, 0.0]), (1, [1.0, 0.1])]) == {0: [1]}
     assert search(spark, [(0, None)]) == {}
+
+
+def test_all_others_answer_where_few_are_near(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.standard_normal(64).tolist()) for i in range(1, 6)]
+    rows.append((10, (-np.sum([v for _, v in rows], axis=0)).tolist()))  # points away from all others
+    assert search(spark, rows) == brute_force(rows)
