@@ -21,6 +21,9 @@ CODE_BITS = 64
 PARTS = 8
 RADIUS = 31
 
+# Cosines that are equal to so many decimals tie.
+DIGITS = 12
+
 # Vectors that the rotation is learned from, at most.
 FIT_ROWS = 20_000
 
@@ -74,25 +77,32 @@ def _search(k: int, radius: int = RADIUS):
     def run(queries: pa.Table, stored: pa.Table) -> pa.Table:
         out, cosines = [np.zeros((0, 2), dtype=np.int64)], [np.zeros(0)]
         if queries.num_rows and stored.num_rows:
+            stored = stored.sort_by("first_id")
             vectors, codes = table(stored, "vector", np.float64), table(stored, "code", np.uint8).view(np.uint64).ravel()
             unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
             asked, asked_codes = table(queries, "query", np.float64), table(queries, "query_code", np.uint8).view(np.uint64)
             for start in range(0, len(asked), 256):
                 block = asked[start : start + 256]
                 apart = np.bitwise_count(asked_codes[start : start + 256] ^ codes)
-                near = np.where(apart <= radius, block @ unit.T, -np.inf)
-                best = np.argpartition(-near, min(k, len(unit) - 1), axis=1)[:, : k + 1]
-                row = np.repeat(np.arange(len(block)), best.shape[1])
-                found = np.isfinite(near[row, best.ravel()])
-                out.append(np.stack([row[found] + start, best.ravel()[found]], axis=1))
-                cosines.append(near[row, best.ravel()][found] / np.linalg.norm(block, axis=1)[row[found]])
+                # Rounded, as the last digits depend on what else is in the group.
+                cosine = (block @ unit.T / np.linalg.norm(block, axis=1, keepdims=True)).round(DIGITS)
+                near = np.where(apart <= radius, cosine, -np.inf)
+                last = max(len(unit) - k - 1, 0)
+                least = np.partition(near, last, axis=1)[:, last, None]
+                row, column = np.nonzero((near >= least) & (near > -np.inf))
+                # Of equal cosines those with the smallest ids stay; columns are in their order.
+                order = np.lexsort((column, -near[row, column], row))
+                row, column = row[order], column[order]
+                kept = np.arange(len(row)) - np.searchsorted(row, row) <= k
+                row, column = row[kept], column[kept]
+                out.append(np.stack([row + start, column], axis=1))
+                cosines.append(near[row, column])
         pairs = np.concatenate(out)
         return pa.table(
             {
                 "query_key": queries.column("query_key").take(pa.array(pairs[:, 0])),
                 "vector_key": stored.column("vector_key").take(pa.array(pairs[:, 1])),
-                # Rounded, as the last digits depend on what else is in the group.
-                "cosine": pa.array(np.concatenate(cosines).round(12)),
+                "cosine": pa.array(np.concatenate(cosines)),
             }
         )
 
@@ -126,13 +136,13 @@ def nearest_vectors(
     size = sizes["size"] if sizes else 1
     rows = usable.filter(F.size("vector") == size).withColumn("vector_key", F.xxhash64("vector"))
     ids = written(rows.groupBy("vector_key", "id").agg(F.max("asks").alias("asks")), "vector-ids")
-    distinct = rows.groupBy("vector_key").agg(F.first("vector").alias("vector"), F.max("asks").alias("asks"))
+    distinct = rows.groupBy("vector_key").agg(F.first("vector").alias("vector"), F.max("asks").alias("asks"), F.min("id").alias("first_id"))
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).select("vector").toPandas()["vector"]
     fitted = np.stack(sample).astype(np.float64) if len(sample) else np.ones((1, size))
     coded = written(distinct.withColumn("code", _coder(learn_rotation(fitted))(F.col("vector"))), "codes")
 
     part = F.posexplode("code").alias("part", "value")
-    stored = coded.select("vector_key", "vector", "code", part)
+    stored = coded.select("vector_key", "vector", "code", "first_id", part)
     asked = coded.filter("asks")
     near = [[int(v) for v in np.flatnonzero(row <= RADIUS // PARTS)] for row in _BYTES_APART]
     around = coded.sparkSession.createDataFrame([(i, v) for i, v in enumerate(near)], "value short, near array<short>")
@@ -194,7 +204,7 @@ def _ranked(pairs: DataFrame, coded: DataFrame, ids: DataFrame, k: int) -> DataF
     first = ids.withColumn("copy", F.row_number().over(by_id)).filter(F.col("copy") <= k + 1)
     answers = scored.join(first.select("vector_key", "id"), "vector_key").select("query_key", "id", "score")
     queries = ids.filter("asks").select(F.col("vector_key").alias("query_key"), F.col("id").alias("query_id"))
-    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    nearest = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DIGITS)), "id")
     return (
         written(answers, "answers")
         .join(queries, "query_key")

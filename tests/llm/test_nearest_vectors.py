@@ -60,3 +60,12 @@ def test_all_others_answer_where_few_are_near(spark):
     rows = [(i, rng.standard_normal(64).tolist()) for i in range(1, 6)]
     rows.append((10, (-np.sum([v for _, v in rows], axis=0)).tolist()))  # points away from all others
     assert search(spark, rows) == brute_force(rows)
+
+
+def test_ties_of_different_vectors_go_to_the_smallest_ids(spark):
+    rng = np.random.default_rng(6)
+    one = rng.standard_normal(64).astype(np.float32)
+    ids = rng.permutation(np.arange(1, 41)).tolist()
+    rows = [(i, (one * 2.0**n).tolist()) for n, i in enumerate(ids)]
+    found = search(spark, rows)
+    assert found[10] == found[20] == found[40] == [1, 2, 3, 4, 5]
