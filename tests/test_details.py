@@ -1,6 +1,6 @@
 """Detail pages: status, nine fields, locations, work list and resume."""
 
-from conftest import pages_df
+from page_tables import pages_df
 from pagemill.plans import details as D
 from pagemill.plans import pages as P
 from pagemill.sources.tables import REGISTRY
