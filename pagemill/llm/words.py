@@ -44,8 +44,16 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return raw[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of an array of texts, and where each text starts and the last one ends."""
+    offsets = _offsets(texts)
+    data = texts.buffers()[2] if len(texts) else None
+    data = np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
+    return data, offsets - offsets[0]
+
+
 @lru_cache(maxsize=4)
-def _byte_values(seed: int) -> np.ndarray:
+def byte_values(seed: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -73,23 +81,25 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+class RangeHashes:
     """Hashes of the value sequences values[start:end], from one running sum."""
-    # Only a text that is a piece of its own can be longer.
-    powers, inverses = _piece_powers(seed) if len(values) <= PIECE_BYTES else _make_powers(len(values) + 1, seed)
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * powers[: len(values)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverses[starts])
+
+    def __init__(self, values: np.ndarray, seed: int = 0):
+        # Only a text that is a piece of its own can be longer.
+        small = len(values) <= PIECE_BYTES
+        powers, self.inverses = _piece_powers(seed) if small else _make_powers(len(values) + 1, seed)
+        self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * powers[: len(values)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[ends] - self.sums[starts]) * self.inverses[starts])
 
 
 class TextWords:
     """The words of an array of texts, in order; a null text has none."""
 
     def __init__(self, texts: pa.Array):
-        offsets = _offsets(texts)
-        data = texts.buffers()[2] if len(texts) else None
-        self.data = np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
-        self.text_bounds = offsets - offsets[0]
+        self.data, self.text_bounds = text_bytes(texts)
         inside = ~_SPACE[self.data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
@@ -117,7 +127,7 @@ class TextWords:
         return np.arange(len(self.starts)) - np.repeat(self.bounds[:-1], self.counts)
 
     def byte_hashes(self, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
-        return _range_hashes(_byte_values(seed)[self.data], starts, ends, seed)
+        return RangeHashes(byte_values(seed)[self.data], seed)(starts, ends)
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         return self.byte_hashes(self.starts, self.ends, seed)
@@ -128,10 +138,10 @@ class TextWords:
         return np.flatnonzero(room >= length)
 
     def window_hashes(self, starts: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
-        return _range_hashes(self.hashes(seed), starts, starts + length, seed)
+        return RangeHashes(self.hashes(seed), seed)(starts, starts + length)
 
     def sequence_hashes(self, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
-        return _range_hashes(self.hashes(seed), starts, ends, seed)
+        return RangeHashes(self.hashes(seed), seed)(starts, ends)
 
     def covered(self, starts: np.ndarray, length: int) -> np.ndarray:
         """Which words lie in one of the windows that begin at ``starts`` (each given once)."""
