@@ -7,18 +7,21 @@ This follows the blockwise construction of suffix arrays with a difference cover
 suffix array keeps equal beginnings of suffixes side by side; here only the first
 ``length`` bytes of a suffix matter.  Places whose number modulo PERIOD is in COVER are
 the cover sample.  For any two places there is a step of less than PERIOD bytes that
-leads both into the sample, so two suffixes are compared by the few bytes before that
-step, the rank of the sampled suffix behind it, and the few bytes left.
-
-The sample is ranked first.  Only suffixes near a sampled one that occurs in several
-documents are sorted at all.  Both sorts take one set of suffix buckets at a time, so
-what is shuffled and held at once stays a fixed part of the corpus.  Suffixes are ordered
-by hashes of their bytes rather than by the alphabet: equal ones still meet.
+leads both into the sample.
+
+The sampled suffixes are ranked first, one set of buckets at a time; a set holds the
+suffixes that begin with certain bytes, so what is shuffled and held at once stays a fixed
+part of the corpus.  Long ties are settled by the ranks alone: where all suffixes of one
+rank also stand in equal surroundings, every suffix that a step leads there is repeated.
+What is left are the suffixes near the ends of repeated passages.  They are compared by the
+bytes before the step, the rank behind it, and the bytes after.  Suffixes are ordered by
+hashes of their bytes rather than by the alphabet: equal ones still meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +49,8 @@ TURNS = 4
 _LAST_ID = (1 << 63) - 1
 
 _BLOCKS = "ids array<long>, texts array<string>, size long"
-_DEALT = "bucket long, block long, keys array<long>, ids array<long>"
-_MARKS = "block long, bucket long, marks binary"
+_DEALT = "bucket long, block long, keys array<long>, contexts array<long>, ids array<long>"
+_MARKS = "block long, bucket long, earlier binary, mixed binary"
 _KEPT = "id long, n_bytes long, n_removed long, spans array<struct<start:long,length:long>>, kept binary"
 
 
@@ -61,93 +64,102 @@ def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*lists, size], names=["ids", "texts", "size"])
 
 
+# Suffixes are dealt over the turns by their first byte.
+_TURN_OF_BYTE = (mixed(np.arange(256)) % np.uint64(TURNS)).astype(np.int8)
+
+# Stands for several contexts.
+_MIXED = np.uint64(0)
+
+
 class _Keys:
-    """The distinct keys of a block, in the order of their buckets, with the smallest id of each."""
+    """The distinct keys of a block in the order of their buckets, each with the smallest id
+    that holds it and with its context."""
 
-    def __init__(self, keys: np.ndarray, rows: np.ndarray, ids: np.ndarray, buckets: int):
-        order = np.argsort(keys, kind="stable")
+    def __init__(self, keys: np.ndarray, contexts: np.ndarray, rows: np.ndarray, ids: np.ndarray, buckets: int):
+        order = np.argsort(keys)
+        ordered = keys[order]
         new = np.ones(len(keys), dtype=bool)
-        new[1:] = keys[order][1:] != keys[order][:-1]
-        group = np.cumsum(new) - 1
+        np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
         starts = np.flatnonzero(new)
-        distinct = keys[order][starts]
+        #: the order of the given keys, and where equal ones start
+        self.order, self.sizes = order, np.diff(np.append(starts, len(keys)))
+        self.keys = ordered[starts]
+        rows, contexts = rows[order], contexts[order]
         # Rows are in the order of ids.
-        first, last = (f.reduceat(rows[order], starts) if len(starts) else starts for f in (np.minimum, np.maximum))
-        bucket = (distinct >> np.uint64(8)) % np.uint64(buckets)
-        # Within a bucket, keys of one document stand together: their equal ids pack well.
-        dealt = np.lexsort((first, bucket))
-        self.keys, self.ids = distinct[dealt], ids[first[dealt]]
-        self.in_several = ids[last[dealt]] > self.ids
-        self.bounds = np.searchsorted(bucket[dealt], np.arange(buckets + 1, dtype=np.uint64))
-        place = np.empty(len(dealt), dtype=np.int64)
-        place[dealt] = np.arange(len(dealt))
-        #: for each given key, its place among the distinct ones
-        self.places = np.empty(len(keys), dtype=np.int64)
-        self.places[order] = place[group]
+        first, last, low, high = (
+            f.reduceat(v, starts) if len(starts) else v
+            for f, v in ((np.minimum, rows), (np.maximum, rows), (np.minimum, contexts), (np.maximum, contexts))
+        )
+        self.ids, self.in_several = ids[first], ids[last] > ids[first]
+        self.contexts = np.where(low == high, low, _MIXED)
+        # Ranges of keys are buckets.
+        edges = np.arange(1, buckets, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // buckets)
+        self.bounds = np.concatenate([[0], np.searchsorted(self.keys, edges), [len(self.keys)]])
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Values of the distinct keys, for each of the given keys."""
+        out = np.empty(len(self.order), dtype=values.dtype)
+        out[self.order] = np.repeat(values, self.sizes)
+        return out
+
+    def marks(self, found: list, name: str, turn: int) -> np.ndarray:
+        """What the buckets of a turn said about the distinct keys."""
+        out = np.zeros(len(self.keys), dtype=bool)
+        for mark in found:
+            if mark["turn"] == turn and mark[name] is not None:
+                start, end = self.bounds[mark["bucket"] : mark["bucket"] + 2]
+                out[start:end] = np.unpackbits(np.frombuffer(mark[name], np.uint8), count=end - start)
+        return out
 
     def rows_to_send(self, block: int) -> pa.RecordBatch:
         filled = np.flatnonzero(np.diff(self.bounds))
         offsets = pa.array(np.append(self.bounds[filled], len(self.keys)).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in (self.keys.view(np.int64), self.ids)]
+        values = (self.keys.view(np.int64), self.contexts.view(np.int64), self.ids)
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in values]
         columns = [pa.array(filled), pa.array(np.full(len(filled), block)), *lists]
-        return pa.RecordBatch.from_arrays(columns, names=["bucket", "block", "keys", "ids"])
+        return pa.RecordBatch.from_arrays(columns, names=["bucket", "block", "keys", "contexts", "ids"])
 
 
 class _Block:
+    """The texts of a block, and the sampled suffixes in them."""
+
     def __init__(self, batch: pa.RecordBatch, row: int, length: int):
-        self.block, self.length = batch.column("block")[row].as_py(), length
+        self.block, self.length, self.head = batch.column("block")[row].as_py(), length, length - PERIOD + 1
         self.ids = batch.column("ids")[row].values.to_numpy()
         self.data, self.bounds = text_bytes(batch.column("texts")[row].values)
-        self.rows = np.repeat(np.arange(len(self.ids)), np.diff(self.bounds))
+        self.rows = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.bounds))
         self.hashes = RangeHashes(byte_values(0)[self.data])
-        self.head = length - PERIOD + 1
-        cover = np.zeros(PERIOD, dtype=bool)
-        cover[list(COVER)] = True
-        places = np.flatnonzero(np.resize(cover, len(self.data)))
-        self.sample = places[places + self.head <= self.bounds[self.rows[places] + 1]]
-        self.ranks = self.hashes(self.sample, self.sample + self.head)
-
-    def sampled(self, turn: int, buckets: int) -> tuple[np.ndarray, _Keys]:
-        """Sampled suffixes that are ranked in this turn."""
-        mine = np.flatnonzero(self.ranks % np.uint64(TURNS) == turn)
-        return mine, _Keys(self.ranks[mine], self.rows[self.sample[mine]], self.ids, buckets)
-
-    def shared_sample(self, marks: list, buckets: int) -> np.ndarray:
-        """Which sampled suffixes have a rank that is found in several documents."""
-        shared = np.zeros(len(self.sample), dtype=bool)
-        for turn in range(TURNS):
-            mine, keys = self.sampled(turn, buckets)
-            shared[mine] = (keys.in_several | _unpacked(marks, turn, keys))[keys.places]
-        return shared
+        periods = np.arange(0, len(self.data), PERIOD)[:, None] + np.array(COVER)
+        self.sample = periods[periods < len(self.data)]
 
-    def suffixes(self, shared: bytes, turn: int, buckets: int) -> tuple[np.ndarray, _Keys]:
-        """Places of the suffixes to sort in this turn, and their keys.
+    def ranked(self, turn: int, buckets: int) -> tuple[np.ndarray, _Keys]:
+        """Places of the sampled suffixes of a turn, and their ranks.
 
-        A suffix has a key for every shared sample within its first PERIOD bytes.
+        The context of a rank is all that a string of ``length`` bytes around it can reach.
         """
-        shared = np.flatnonzero(np.unpackbits(np.frombuffer(shared, np.uint8), count=len(self.sample)))
-        some = shared[self.ranks[shared] // np.uint64(TURNS) % np.uint64(TURNS) == turn]
-        sample, ranks = self.sample[some], self.ranks[some]
-        starts, ends = self.bounds[self.rows[sample]], self.bounds[self.rows[sample] + 1]
-        places, keys = [], []
+        places = self.sample[_TURN_OF_BYTE[self.data[self.sample]] == turn]
+        rows = self.rows[places]
+        fits = places + self.head <= self.bounds[rows + 1]
+        places, rows = places[fits], rows[fits]
+        start = np.maximum(places - PERIOD + 1, self.bounds[rows])
+        end = np.minimum(places + self.length, self.bounds[rows + 1])
+        clipped = (places - start + (end - places) * PERIOD).astype(np.uint64)
+        contexts = mixed(self.hashes(start, end) + clipped) | np.uint64(1)
+        return places, _Keys(self.hashes(places, places + self.head), contexts, rows, self.ids, buckets)
+
+    def near(self, places: np.ndarray, buckets: int) -> tuple[np.ndarray, _Keys]:
+        """Suffixes that a step leads to the sampled ``places``, and their keys."""
+        rows = self.rows[places]
+        starts, ends, ranks = self.bounds[rows], self.bounds[rows + 1], self.hashes(places, places + self.head)
+        suffixes, keys = [], []
         for step in range(PERIOD):
-            fits = np.flatnonzero((sample - step >= starts) & (sample - step + self.length <= ends))
-            at = sample[fits]
+            fits = np.flatnonzero((places - step >= starts) & (places - step + self.length <= ends))
+            at = places[fits]
             before, after = self.hashes(at - step, at), self.hashes(at + self.head, at - step + self.length)
-            places.append(at - step)
+            suffixes.append(at - step)
             keys.append(mixed(mixed(ranks[fits] + np.uint64(step)) + np.uint64(3) * before + np.uint64(5) * after))
-        places = np.concatenate(places)
-        return places, _Keys(np.concatenate(keys), self.rows[places], self.ids, buckets)
-
-
-def _unpacked(marks: list, turn: int, keys: _Keys) -> np.ndarray:
-    """The marks that a set of buckets gave to a block's keys."""
-    out = np.zeros(len(keys.keys), dtype=bool)
-    for mark in marks:
-        if mark["turn"] == turn:
-            start, end = keys.bounds[mark["bucket"] : mark["bucket"] + 2]
-            out[start:end] = np.unpackbits(np.frombuffer(mark["marks"], np.uint8), count=end - start)
-    return out
+        suffixes, keys = np.concatenate(suffixes), np.concatenate(keys)
+        return suffixes, _Keys(keys, np.ones(len(keys), np.uint64), self.rows[suffixes], self.ids, buckets)
 
 
 def _each_block(work, length: int):
@@ -159,45 +171,43 @@ def _each_block(work, length: int):
     return run
 
 
-def _sort_bucket(needs_earlier: bool):
-    """Marks the keys of a bucket that another document holds too, or only an earlier one."""
+def _sort_bucket(bucket: pa.Table) -> pa.Table:
+    """Per block, which of its keys a document with a smaller id holds, and which are held by
+    several documents in different contexts."""
+    lists = bucket.column("keys").combine_chunks()
+    keys = lists.flatten().to_numpy()
+    contexts, ids = (bucket.column(c).combine_chunks().flatten().to_numpy() for c in ("contexts", "ids"))
+    order = np.argsort(keys)
+    ordered, contexts, sorted_ids = keys[order], contexts[order], ids[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    sizes = np.diff(np.append(starts, len(keys)))
+    low, high, first = (f.reduceat(v, starts) for f, v in ((np.minimum, contexts), (np.maximum, contexts), (np.minimum, sorted_ids)))
+    earlier, mixed_up = np.zeros(len(keys), dtype=bool), np.zeros(len(keys), dtype=bool)
+    earlier[order] = sorted_ids > np.repeat(first, sizes)
+    mixed_up[order] = np.repeat((low != high) | (low == _MIXED.view(np.int64)), sizes)
+    bounds = np.cumsum(np.append(0, lists.value_lengths().to_numpy()))
 
-    def run(bucket: pa.Table) -> pa.Table:
-        lists = bucket.column("keys").combine_chunks()
-        keys, ids = lists.flatten().to_numpy(), bucket.column("ids").combine_chunks().flatten().to_numpy()
-        order = np.argsort(keys)
-        starts = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])) if len(keys) else np.zeros(0, np.int64)
-        sizes = np.diff(np.append(starts, len(keys)))
-        marks = np.zeros(len(keys), dtype=bool)
-        if len(keys):
-            marks[order] = ids[order] > np.repeat(np.minimum.reduceat(ids[order], starts), sizes)
-            if not needs_earlier:
-                marks[order] |= ids[order] < np.repeat(np.maximum.reduceat(ids[order], starts), sizes)
-        bounds = np.cumsum(np.append(0, lists.value_lengths().to_numpy()))
-        packed = [np.packbits(marks[a:b]).tobytes() if marks[a:b].any() else None for a, b in zip(bounds[:-1], bounds[1:])]
-        table = pa.table([bucket.column("block"), bucket.column("bucket"), pa.array(packed, pa.binary())], names=["block", "bucket", "marks"])
-        return table.filter(table.column("marks").is_valid())
+    def packed(marks: np.ndarray) -> pa.Array:
+        parts = (marks[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True))
+        return pa.array([np.packbits(p).tobytes() if p.any() else None for p in parts], pa.binary())
 
-    return run
+    columns = [bucket.column("block"), bucket.column("bucket"), packed(earlier), packed(mixed_up)]
+    return pa.table(columns, names=["block", "bucket", "earlier", "mixed"])
+
+
+def _sorted_buckets(dealt: DataFrame, turn: int) -> DataFrame:
+    marks = dealt.groupBy("bucket").applyInArrow(_sort_bucket, _MARKS).filter("earlier is not null or mixed is not null")
+    return written(marks, "bucket-marks").withColumn("turn", F.lit(turn))
 
 
-def _sorted_in_turns(blocks: DataFrame, emit, needs_earlier: bool, name: str) -> DataFrame:
-    """Per block, the marks of its keys from all sets of buckets."""
-    every = None
-    for turn in range(TURNS):
-        dealt = blocks.mapInArrow(emit(turn), _DEALT)
-        marks = written(dealt.groupBy("bucket").applyInArrow(_sort_bucket(needs_earlier), _MARKS), name)
-        marks = marks.withColumn("turn", F.lit(turn))
-        every = marks if every is None else every.union(marks)
-    return every.groupBy("block").agg(F.collect_list(F.struct("turn", "bucket", "marks")).alias(name))
+def _by_block(marks: DataFrame, name: str) -> DataFrame:
+    return marks.groupBy("block").agg(F.collect_list(F.struct("turn", "bucket", "earlier", "mixed")).alias(name))
 
 
-def _cut(block: _Block, repeated: np.ndarray) -> pa.RecordBatch:
-    """The documents of a block without the strings that start at the ``repeated`` places."""
-    change = np.zeros(len(block.data) + 1, dtype=np.int64)
-    np.add.at(change, repeated, 1)
-    np.add.at(change, repeated + block.length, -1)
-    removed = np.cumsum(change[:-1]) > 0
+def _cut(block: _Block, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """The documents of a block without the bytes from ``starts`` to ``ends``."""
+    size = len(block.data) + 1
+    removed = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))[:-1] > 0
     edge = np.zeros(len(removed) + 1, dtype=bool)
     edge[block.bounds] = True
     before, after = np.append(False, removed[:-1]), np.append(removed[1:], False)
@@ -237,33 +247,43 @@ def remove_repeated_substrings(
     blocks = written(blocks, "text-blocks")
     buckets = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
 
-    def sample(turn: int):
-        return _each_block(lambda block, _: block.sampled(turn, buckets)[1].rows_to_send(block.block), length)
+    def rank(turn: int):
+        return _each_block(lambda block, _: block.ranked(turn, buckets)[1].rows_to_send(block.block), length)
 
-    def share(block: _Block, row: pa.RecordBatch) -> pa.RecordBatch:
-        shared = np.packbits(block.shared_sample(row.column("several")[0].as_py() or [], buckets)).tobytes()
-        return pa.RecordBatch.from_arrays([pa.array([block.block]), pa.array([shared])], names=["block", "shared"])
-
-    def suffixes(turn: int):
-        def work(block: _Block, row: pa.RecordBatch) -> pa.RecordBatch:
-            return block.suffixes(row.column("shared")[0].as_py(), turn, buckets)[1].rows_to_send(block.block)
-
-        return _each_block(work, length)
+    def settle(block: _Block, row: pa.RecordBatch) -> pa.RecordBatch:
+        """Parts to remove by the ranks alone, and sampled places whose surroundings differ."""
+        marks, starts, ends, unclear = row.column("marks")[0].as_py() or [], [], [], []
+        for turn in range(TURNS):
+            places, keys = block.ranked(turn, buckets)
+            differ = keys.marks(marks, "mixed", turn) | (keys.contexts == _MIXED)
+            unclear.append(places[keys.spread(differ)])
+            later = keys.spread(keys.marks(marks, "earlier", turn)) | (block.ids[block.rows[places]] > keys.spread(keys.ids))
+            places = places[later & ~keys.spread(differ)]
+            rows = block.rows[places]
+            start = np.maximum(places - PERIOD + 1, block.bounds[rows])
+            end = np.minimum(places + length, block.bounds[rows + 1])
+            whole = end - start >= length
+            starts.append(start[whole])
+            ends.append(end[whole])
+        lists = [pa.array([np.concatenate(x).astype(np.int32)], pa.list_(pa.int32())) for x in (starts, ends, unclear)]
+        return pa.RecordBatch.from_arrays([pa.array([block.block]), *lists], names=["block", "starts", "ends", "unclear"])
+
+    def compare(block: _Block, row: pa.RecordBatch) -> pa.RecordBatch:
+        return block.near(row.column("unclear")[0].values.to_numpy(), buckets)[1].rows_to_send(block.block)
 
     def cut(block: _Block, row: pa.RecordBatch) -> pa.RecordBatch:
-        shared = row.column("shared")[0].as_py()
-        marks, repeated = row.column("earlier")[0].as_py() or [], []
-        for turn in range(TURNS):
-            places, keys = block.suffixes(shared, turn, buckets)
-            again = _unpacked(marks, turn, keys)[keys.places] | (block.ids[block.rows[places]] > keys.ids[keys.places])
-            repeated.append(places[again])
-        return _cut(block, np.unique(np.concatenate(repeated)))
-
-    several = blocks.join(_sorted_in_turns(blocks, sample, False, "several"), "block", "left")
-    shared = written(several.mapInArrow(_each_block(share, length), "block long, shared binary"), "shared-samples")
-    known = blocks.join(shared, "block")
-    earlier = _sorted_in_turns(known, suffixes, True, "earlier")
-    result = known.join(earlier, "block", "left").mapInArrow(_each_block(cut, length), _KEPT)
+        starts, ends, unclear = (row.column(c)[0].values.to_numpy() for c in ("starts", "ends", "unclear"))
+        suffixes, keys = block.near(unclear, buckets)
+        earlier = keys.spread(keys.marks(row.column("marks")[0].as_py() or [], "earlier", 0))
+        again = suffixes[earlier | (block.ids[block.rows[suffixes]] > keys.spread(keys.ids))]
+        return _cut(block, np.append(starts, again), np.append(ends, again + length))
+
+    ranked = [_sorted_buckets(blocks.mapInArrow(rank(turn), _DEALT), turn) for turn in range(TURNS)]
+    known = blocks.join(_by_block(reduce(DataFrame.union, ranked), "marks"), "block", "left")
+    parts = "block long, starts array<int>, ends array<int>, unclear array<int>"
+    settled = blocks.join(written(known.mapInArrow(_each_block(settle, length), parts), "settled-by-rank"), "block")
+    compared = _sorted_buckets(settled.mapInArrow(_each_block(compare, length), _DEALT), 0)
+    result = settled.join(_by_block(compared, "marks"), "block", "left").mapInArrow(_each_block(cut, length), _KEPT)
     return result.withColumnRenamed("id", id_col)
 
 
