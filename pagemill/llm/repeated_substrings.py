@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from pagemill.llm.tables import written
 from pagemill.llm.words import RangeHashes, byte_values, mixed, pieces, text_bytes
 
-# A perfect difference set: each of 1..12 is the difference of exactly one pair, modulo 13.
-PERIOD = 13
-COVER = (0, 1, 3, 9)
+# A perfect difference set: each of 1..6 is the difference of exactly one pair, modulo 7.
+PERIOD = 7
+COVER = (0, 1, 3)
 
 MATCH_BYTES = 50
 
@@ -43,7 +43,7 @@ BLOCK_BYTES = 1 << 20
 # Bytes of text whose suffixes share a bucket, about, and sets of buckets that are sorted
 # one after another.
 BUCKET_BYTES = 32 << 20
-TURNS = 4
+TURNS = 6
 
 # Documents without an id come after all others.
 _LAST_ID = (1 << 63) - 1
@@ -86,20 +86,24 @@ class _Keys:
         self.keys = ordered[starts]
         rows, contexts = rows[order], contexts[order]
         # Rows are in the order of ids.
-        first, last, low, high = (
+        first, low, high = (
             f.reduceat(v, starts) if len(starts) else v
-            for f, v in ((np.minimum, rows), (np.maximum, rows), (np.minimum, contexts), (np.maximum, contexts))
+            for f, v in ((np.minimum, rows), (np.minimum, contexts), (np.maximum, contexts))
         )
-        self.ids, self.in_several = ids[first], ids[last] > ids[first]
-        self.contexts = np.where(low == high, low, _MIXED)
-        # Ranges of keys are buckets.
+        # Ranges of keys are buckets.  Within one, keys of one document stand together, as
+        # their equal ids pack well.
         edges = np.arange(1, buckets, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // buckets)
         self.bounds = np.concatenate([[0], np.searchsorted(self.keys, edges), [len(self.keys)]])
+        bucket = np.repeat(np.arange(buckets), np.diff(self.bounds))
+        self.dealt = np.argsort(bucket * len(ids) + first, kind="stable")
+        self.keys, first, low, high = (v[self.dealt] for v in (self.keys, first, low, high))
+        self.ids, self.contexts = ids[first], np.where(low == high, low, _MIXED)
 
     def spread(self, values: np.ndarray) -> np.ndarray:
         """Values of the distinct keys, for each of the given keys."""
-        out = np.empty(len(self.order), dtype=values.dtype)
-        out[self.order] = np.repeat(values, self.sizes)
+        by_key, out = np.empty_like(values), np.empty(len(self.order), dtype=values.dtype)
+        by_key[self.dealt] = values
+        out[self.order] = np.repeat(by_key, self.sizes)
         return out
 
     def marks(self, found: list, name: str, turn: int) -> np.ndarray:
