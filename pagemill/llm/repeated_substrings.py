@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from pagemill.llm.tables import written
 from pagemill.llm.words import RangeHashes, byte_values, mixed, pieces, text_bytes
 
-# A perfect difference set: each of 1..6 is the difference of exactly one pair, modulo 7.
-PERIOD = 7
-COVER = (0, 1, 3)
+# A perfect difference set: each of 1..12 is the difference of exactly one pair, modulo 13.
+PERIOD = 13
+COVER = (0, 1, 3, 9)
 
 MATCH_BYTES = 50
 
@@ -41,9 +41,10 @@ MATCH_BYTES = 50
 BLOCK_BYTES = 1 << 20
 
 # Bytes of text whose suffixes share a bucket, about, and sets of buckets that are sorted
-# one after another.
+# one after another: first those of the sample, then those near the ends of passages.
 BUCKET_BYTES = 32 << 20
-TURNS = 6
+TURNS = 4
+LAST_TURNS = 2
 
 # Documents without an id come after all others.
 _LAST_ID = (1 << 63) - 1
@@ -64,9 +65,6 @@ def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*lists, size], names=["ids", "texts", "size"])
 
 
-# Suffixes are dealt over the turns by their first byte.
-_TURN_OF_BYTE = (mixed(np.arange(256)) % np.uint64(TURNS)).astype(np.int8)
-
 # Stands for several contexts.
 _MIXED = np.uint64(0)
 
@@ -134,25 +132,30 @@ class _Block:
         self.rows = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.bounds))
         self.hashes = RangeHashes(byte_values(0)[self.data])
         periods = np.arange(0, len(self.data), PERIOD)[:, None] + np.array(COVER)
-        self.sample = periods[periods < len(self.data)]
+        places = periods[periods < len(self.data)]
+        self.sample = places[places + self.head <= self.bounds[self.rows[places] + 1]]
+
+    def of_turn(self, places: np.ndarray, turn: int, turns: int) -> np.ndarray:
+        """Sampled suffixes are dealt over the turns by their first bytes."""
+        first = sum(self.data[places + i].astype(np.uint32) * np.uint32(f) for i, f in enumerate((40503, 30011, 52361, 61627)))
+        return places[(first >> np.uint32(4)) % np.uint32(turns) == turn]
 
     def ranked(self, turn: int, buckets: int) -> tuple[np.ndarray, _Keys]:
         """Places of the sampled suffixes of a turn, and their ranks.
 
         The context of a rank is all that a string of ``length`` bytes around it can reach.
         """
-        places = self.sample[_TURN_OF_BYTE[self.data[self.sample]] == turn]
+        places = self.of_turn(self.sample, turn, TURNS)
         rows = self.rows[places]
-        fits = places + self.head <= self.bounds[rows + 1]
-        places, rows = places[fits], rows[fits]
         start = np.maximum(places - PERIOD + 1, self.bounds[rows])
         end = np.minimum(places + self.length, self.bounds[rows + 1])
         clipped = (places - start + (end - places) * PERIOD).astype(np.uint64)
         contexts = mixed(self.hashes(start, end) + clipped) | np.uint64(1)
         return places, _Keys(self.hashes(places, places + self.head), contexts, rows, self.ids, buckets)
 
-    def near(self, places: np.ndarray, buckets: int) -> tuple[np.ndarray, _Keys]:
-        """Suffixes that a step leads to the sampled ``places``, and their keys."""
+    def near(self, places: np.ndarray, turn: int, buckets: int) -> tuple[np.ndarray, _Keys]:
+        """Suffixes that a step leads to those of the sampled ``places`` of a turn, and their keys."""
+        places = self.of_turn(places, turn, LAST_TURNS)
         rows = self.rows[places]
         starts, ends, ranks = self.bounds[rows], self.bounds[rows + 1], self.hashes(places, places + self.head)
         suffixes, keys = [], []
@@ -242,8 +245,8 @@ def remove_repeated_substrings(
     other, and those with a null id come last.  A null text counts as empty; texts
     shorter than ``length`` stay whole.
     """
-    if length < PERIOD:
-        raise ValueError(f"length must be at least {PERIOD} bytes")
+    if length < PERIOD + 3:
+        raise ValueError(f"length must be at least {PERIOD + 3} bytes")
     texts = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")
     )
@@ -272,22 +275,29 @@ def remove_repeated_substrings(
         lists = [pa.array([np.concatenate(x).astype(np.int32)], pa.list_(pa.int32())) for x in (starts, ends, unclear)]
         return pa.RecordBatch.from_arrays([pa.array([block.block]), *lists], names=["block", "starts", "ends", "unclear"])
 
-    def compare(block: _Block, row: pa.RecordBatch) -> pa.RecordBatch:
-        return block.near(row.column("unclear")[0].values.to_numpy(), buckets)[1].rows_to_send(block.block)
+    def compare(turn: int):
+        def work(block: _Block, row: pa.RecordBatch) -> pa.RecordBatch:
+            return block.near(row.column("unclear")[0].values.to_numpy(), turn, buckets)[1].rows_to_send(block.block)
+
+        return _each_block(work, length)
 
     def cut(block: _Block, row: pa.RecordBatch) -> pa.RecordBatch:
         starts, ends, unclear = (row.column(c)[0].values.to_numpy() for c in ("starts", "ends", "unclear"))
-        suffixes, keys = block.near(unclear, buckets)
-        earlier = keys.spread(keys.marks(row.column("marks")[0].as_py() or [], "earlier", 0))
-        again = suffixes[earlier | (block.ids[block.rows[suffixes]] > keys.spread(keys.ids))]
-        return _cut(block, np.append(starts, again), np.append(ends, again + length))
+        marks, starts, ends = row.column("marks")[0].as_py() or [], [starts], [ends]
+        for turn in range(LAST_TURNS):
+            suffixes, keys = block.near(unclear, turn, buckets)
+            earlier = keys.spread(keys.marks(marks, "earlier", turn))
+            again = suffixes[earlier | (block.ids[block.rows[suffixes]] > keys.spread(keys.ids))]
+            starts.append(again)
+            ends.append(again + length)
+        return _cut(block, np.concatenate(starts), np.concatenate(ends))
 
     ranked = [_sorted_buckets(blocks.mapInArrow(rank(turn), _DEALT), turn) for turn in range(TURNS)]
     known = blocks.join(_by_block(reduce(DataFrame.union, ranked), "marks"), "block", "left")
     parts = "block long, starts array<int>, ends array<int>, unclear array<int>"
     settled = blocks.join(written(known.mapInArrow(_each_block(settle, length), parts), "settled-by-rank"), "block")
-    compared = _sorted_buckets(settled.mapInArrow(_each_block(compare, length), _DEALT), 0)
-    result = settled.join(_by_block(compared, "marks"), "block", "left").mapInArrow(_each_block(cut, length), _KEPT)
+    compared = [_sorted_buckets(settled.mapInArrow(compare(turn), _DEALT), turn) for turn in range(LAST_TURNS)]
+    result = settled.join(_by_block(reduce(DataFrame.union, compared), "marks"), "block", "left").mapInArrow(_each_block(cut, length), _KEPT)
     return result.withColumnRenamed("id", id_col)
 
 
