@@ -44,7 +44,7 @@ BLOCK_BYTES = 1 << 20
 # one after another: first those of the sample, then those near the ends of passages.
 BUCKET_BYTES = 32 << 20
 TURNS = 4
-LAST_TURNS = 2
+LAST_TURNS = 3
 
 # Documents without an id come after all others.
 _LAST_ID = (1 << 63) - 1
