@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagemill.session import ensure_checkpoint_dir
+
 
 def page_order(source_file: Column) -> Column:
     """First run of ASCII digits in the file name as a number; 0 when there is none."""
@@ -58,3 +60,22 @@ def first_non_null_per_column(
         F.min_by(F.col(c), F.when(F.col(c).isNotNull(), ord_col)).alias(c) for c in columns
     ]
     return df.groupBy(key_col.alias(key_name)).agg(*aggs)
+
+
+def global_ordinals(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``ordinal``, each row's 1-based place in the order of ``order`` (NULLs first).
+
+    One range-partitioned sort; partitions number their own rows and add the total of the
+    partitions before them, so no task sees more than its own range.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    # Written out, so that each row keeps its partition while it is counted and numbered.
+    placed = df.orderBy(*keys).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    counts = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
+    before = F.sum("__rows").over(Window.orderBy("__part")) - F.col("__rows")
+    # One row per partition.
+    offsets = F.broadcast(counts.select("__part", before.alias("__before")))
+    here = F.row_number().over(Window.partitionBy("__part").orderBy(*keys))
+    numbered = placed.withColumn("__here", here).join(offsets, "__part")
+    return numbered.withColumn("ordinal", F.col("__before") + F.col("__here")).drop("__part", "__before", "__here")

@@ -16,27 +16,22 @@ Every live row that shares a key with a newly accepted row comes later on that
 key and is rejected.  The first live row is always accepted, so every round
 makes progress; rows without conflicts are all accepted in the first round.
 
-Per-key minima are aggregated with ``groupBy().min`` so that a hot key (the
-empty phone may hold a third of all rows) collapses on the map side before the
-shuffle.  The same aggregation counts the rows per key; keys with more than
-``hot_rows`` rows are hot.  There are at most (live rows / ``hot_rows``) of them,
-so they are broadcast, and rows with a hot key are matched to their key's
-minimum (and, after the round, to the keys just taken) on the map side; in the
-shuffled joins for ordinary keys they carry a NULL key and a salt, so they pass
-through spread over many tasks.  No task ever receives all rows of a hot key.  Each round's live set is checkpointed to cut the lineage, so
-a lost executor recomputes at most one round.
+Rounds work on a small table of keys and order; the rows themselves are joined once,
+at the end.  The first row per key is a plain aggregation, so a key that a third of all
+rows hold is one row per task when it is shuffled.  Rejected rows leave by anti-joins on
+the keys just taken, which adaptive execution broadcasts or splits by their true sizes.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.session import ensure_checkpoint_dir
-
+from pagemill.sources.sinks import materialized
 
 logger = logging.getLogger(__name__)
 
@@ -45,111 +40,46 @@ class RoundCapExceeded(RuntimeError):
     """Raised when the rounds did not settle every row within the cap."""
 
 
-def _key_name(i: int) -> str:
-    return f"__key{i}"
-
-
-SALT_BUCKETS = 64
-
-
-def _salted_key(key: str, hot_flag: Column) -> tuple[Column, Column]:
-    """Join columns for a shuffled join that must not gather a hot key's rows.
-
-    Rows with an ordinary key join on (key, 0).  Rows flagged (a hot key, or no
-    key at all) get a NULL key, which matches nothing, and a salt spread over
-    ``SALT_BUCKETS`` values, so they pass through the join spread over many tasks.
-    """
-    ck = F.when(hot_flag, F.lit(None).cast("string")).otherwise(F.col(key))
-    salt = F.when(hot_flag, F.pmod(F.xxhash64("__ord"), F.lit(SALT_BUCKETS))).otherwise(F.lit(0).cast("bigint"))
-    return ck.alias("__ck"), salt.alias("__salt")
-
-
 def accept_unique(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
     blank_never_collides: Sequence[str] = (),
     max_rounds: int = 200,
-    hot_rows: int = 1_000_000,
 ) -> DataFrame:
     """Rows of ``rows`` accepted by the serial rule, in any physical order.
 
     ``order`` must be a total order (unique per row).  Keys named in
     ``blank_never_collides`` treat ``''`` (and NULL) as colliding with nothing;
-    other keys compare ``''`` like any value and NULL never collides.  A key held
-    by more than ``hot_rows`` live rows is handled without shuffling its rows.
+    other keys compare ``''`` like any value and NULL never collides.
     Raises ``RoundCapExceeded`` rather than returning a partial answer.
     """
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    ord_col = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order]).alias("__ord")
-    key_names = [_key_name(i) for i in range(len(keys))]
-    key_cols = []
-    for k, kn in zip(keys, key_names):
-        col = F.col(k)
-        if k in blank_never_collides:
-            col = F.nullif(col, F.lit(""))
-        key_cols.append(col.alias(kn))
-    payload = F.struct(*[F.col(c) for c in rows.columns]).alias("__row")
-    live = rows.select(ord_col, *key_cols, payload).checkpoint(eager=True)
-    accepted_parts: list[DataFrame] = []
+    names = [f"key{i}" for i in range(len(keys))]
+    values = [F.nullif(F.col(k), F.lit("")) if k in blank_never_collides else F.col(k) for k in keys]
+    place = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order]).alias("place")
+    offered = materialized(rows.select(place, F.struct(*[F.col(c) for c in rows.columns]).alias("row"), *[
+        v.alias(n) for v, n in zip(values, names, strict=True)
+    ]), "offered-rows")
+    live = offered.select("place", *names)
+    held = sum((F.col(n).isNotNull().cast("int") for n in names), F.lit(0))
+    # Rows without any key collide with nothing.
+    accepted = [live.where(held == 0).select("place")]
+    live = live.where(held > 0)
     for round_no in range(max_rounds):
-        firsts = live
-        hot_keys: list[DataFrame] = []
-        for i, kn in enumerate(key_names):
-            stats = (
-                live.where(F.col(kn).isNotNull())
-                .groupBy(kn)
-                .agg(F.min("__ord").alias("__m"), F.count(F.lit(1)).alias("__n"))
-            )
-            # At most (live rows / hot_rows) keys: a bounded broadcast.
-            hot = stats.where(F.col("__n") > hot_rows).select(kn, F.col("__m").alias("__hmin"))
-            cold = stats.where(F.col("__n") <= hot_rows).select(
-                F.col(kn).alias("__ck"), F.lit(0).cast("bigint").alias("__salt"), F.col("__m").alias("__cmin")
-            )
-            hot_keys.append(hot.select(kn))
-            with_hot = firsts.join(F.broadcast(hot), kn, "left")
-            # Rows with a hot key or no key (a blank that collides with nothing)
-            # never match in the shuffled join; they are spread by the salt.
-            ck, salt = _salted_key(kn, F.col("__hmin").isNotNull() | F.col(kn).isNull())
-            firsts = (
-                with_hot.select("*", ck, salt)
-                .join(cold, ["__ck", "__salt"], "left")
-                .withColumn(f"__min{i}", F.coalesce(F.col("__hmin"), F.col("__cmin")))
-                .drop("__hmin", "__cmin", "__ck", "__salt")
-            )
-        conds = [F.col(kn).isNull() | (F.col("__ord") == F.col(f"__min{i}")) for i, kn in enumerate(key_names)]
-        cond = conds[0]
-        for c in conds[1:]:
-            cond = cond & c
-        newly = firsts.where(cond).select("__ord", *key_names, "__row").checkpoint(eager=True)
-        accepted_parts.append(newly)
-        remaining = live
-        for kn, hot in zip(key_names, hot_keys):
-            taken = newly.where(F.col(kn).isNotNull()).select(kn)
-            taken_hot = taken.join(F.broadcast(hot), kn).select(kn, F.lit(True).alias("__gone"))
-            flagged = remaining.join(F.broadcast(hot.withColumn("__hot", F.lit(True))), kn, "left").join(
-                F.broadcast(taken_hot), kn, "left"
-            )
-            kept_hot = flagged.where(F.col("__gone").isNull())
-            ck, salt = _salted_key(kn, F.col("__hot").isNotNull() | F.col(kn).isNull())
-            taken_cold = taken.select(F.col(kn).alias("__ck"), F.lit(0).cast("bigint").alias("__salt"))
-            remaining = (
-                kept_hot.select("*", ck, salt)
-                .join(taken_cold, ["__ck", "__salt"], "left_anti")
-                .drop("__hot", "__gone", "__ck", "__salt")
-            )
-        # Newly accepted rows are also first on their own keys, so the anti-joins
-        # above remove them from the live set as well (a NULL-only row is
-        # removed by its order value below).
-        remaining = remaining.join(newly.select("__ord"), "__ord", "left_anti")
-        live = remaining.checkpoint(eager=True)
         if live.isEmpty():
-            logger.info("unique-key acceptance settled after %d rounds", round_no + 1)
+            logger.info("unique-key acceptance settled after %d rounds", round_no)
             break
+        firsts = [
+            live.where(F.col(n).isNotNull()).groupBy(n).agg(F.min(F.struct("place", *names)).alias("first")).select("first")
+            for n in names
+        ]
+        first_on = reduce(DataFrame.union, firsts).groupBy("first").agg(F.count(F.lit(1)).alias("n_first"))
+        taken = materialized(first_on.select("first.*", "n_first").where(F.col("n_first") == held), "taken-keys")
+        accepted.append(taken.select("place"))
+        for n in names:
+            live = live.join(taken.where(F.col(n).isNotNull()).select(n), n, "left_anti")
+        live = materialized(live.select("place", *names), "live-keys")
     else:
-        raise RoundCapExceeded(f"rows still undecided after {max_rounds} rounds")
-    accepted = accepted_parts[0]
-    for part in accepted_parts[1:]:
-        accepted = accepted.unionByName(part)
-    return accepted.select("__row.*")
+        if not live.isEmpty():
+            raise RoundCapExceeded(f"rows still undecided after {max_rounds} rounds")
+    return offered.join(reduce(DataFrame.union, accepted), "place", "left_semi").select("row.*")

@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.operators.structure import structure_pages
+from pagemill.plans import businesses as business_plan
+from pagemill.plans import companies as company_plan
 from pagemill.plans import details as detail_plan
 from pagemill.plans import documents as document_plan
+from pagemill.plans import fill_rates as fill_rate_plan
 from pagemill.plans import leads as lead_plan
 from pagemill.plans import listings as listing_plan
 from pagemill.plans import organizations as org_plan
 from pagemill.plans import pages as page_plan
+from pagemill.plans import people as people_plan
 from pagemill.plans import profiles as profile_plan
 from pagemill.plans import search_hits as hit_plan
 from pagemill.plans import vendors as vendor_plan
@@ -175,6 +179,37 @@ def registry_detail_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def registry_detail_sweep_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resume a sweep over the registry sheet: append the details of the entries not yet
+    visited to a JSON Lines log and return it.  Block pages are archived apart."""
+    root = sinks.run_folder(spark, "registry_detail_sweep_resumed")
+    pages = _pages(spark, data_dir, "company_detail")
+    page_plan.write_archive(pages, f"{root}/archive")
+    rows = detail_plan.registry_detail_sweep(
+        _table(spark, data_dir, "sweep_registry"), pages, skip=detail_plan.RESUME_OFFSET, order=detail_plan.SHEET_ORDER
+    )
+    sinks.append_json_log(rows, f"{root}/log")
+    return spark.read.schema(rows.schema).json(f"{root}/log")
+
+
+def company_detail_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return company_plan.company_detail_history(_pages(spark, data_dir, "company_detail"))
+
+
+def company_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return company_plan.company_dossiers(
+        organization_registry(spark, data_dir),
+        _pages(spark, data_dir, "company_detail"),
+        _pages(spark, data_dir, "company_profile"),
+    )
+
+
+def detail_refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return company_plan.detail_refresh_plan(
+        _table(spark, data_dir, "sweep_registry"), _pages(spark, data_dir, "company_detail")
+    )
+
+
 # ---------------------------------------------------------------- search hits
 
 
@@ -249,6 +284,15 @@ def canonical_profile_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_plan.canonical_profile_urls(_pages(spark, data_dir))
 
 
+def people_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people_plan.people_directory(
+        lead_list(spark, data_dir),
+        _search_links(spark, data_dir),
+        _pages(spark, data_dir, "lead_table", "profile_search"),
+        _table(spark, data_dir, "search_seeds"),
+    )
+
+
 # ---------------------------------------------------------------- listings
 
 
@@ -275,9 +319,8 @@ def listings_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_on_any_key(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     pages = _pages(spark, data_dir, "directory")
-    cards = listing_plan.listing_cards(pages).where(F.col("domain") != "")
-    with_order = cards.join(pages.select("page_id", "page_no"), "page_id")
-    accepted = listing_plan.unique_on_any_key(with_order)
+    cards = listing_plan.listing_cards(pages, keep=("page_no",)).where(F.col("domain") != "")
+    accepted = listing_plan.unique_on_any_key(cards)
     return accepted.select("page_id", "node_pos", "url", "domain", "phone")
 
 
@@ -289,8 +332,9 @@ def business_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_path, quarantine = f"{root}/collection", f"{root}/quarantine"
     _table(spark, data_dir, "stored_listings").select(*LISTINGS.fieldNames()).write.parquet(stored_path)
     pages = _pages(spark, data_dir, "directory")
+    cards = listing_plan.listing_cards(pages, keep=("page_no", "run_no"))
     listing_plan.store_listings(
-        _cards(spark, data_dir), pages, _table(spark, data_dir, "city_seeds"), stored_path, quarantine
+        cards, pages, _table(spark, data_dir, "city_seeds"), stored_path, quarantine
     )
     return spark.read.schema(LISTINGS).parquet(stored_path)
 
@@ -307,6 +351,11 @@ def business_listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def business_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return business_plan.business_entities(_cards(spark, data_dir), _table(spark, data_dir, "stored_listings"))
+
+
 def next_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_plan.next_page_links(_pages(spark, data_dir, "directory", "org_search", "vendor_category"))
 
@@ -344,6 +393,21 @@ def capture_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_plan.capture_report(_pages(spark, data_dir))
 
 
+def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill rates of the fields that every extraction reads."""
+    profiles = _profile_pages(spark, data_dir)
+    contacts = profile_plan.profile_contacts(profiles)
+    extracted = [
+        ("company_detail", _company_details(spark, data_dir), detail_plan.DETAIL_FIELDS),
+        ("vendor_category", _sections(spark, data_dir), tuple(n for n, _ in vendor_plan.VENDOR_COLUMNS)),
+        ("directory", _cards(spark, data_dir), ("name", "url", "domain", "phone", "address")),
+        ("company_profile", profile_plan.founder_lists(profiles), ("founders",)),
+        ("company_profile", contacts, ("phone", "email")),
+        ("lead_table", leads_from_table_rows(spark, data_dir), ("full_name",)),
+    ]
+    return fill_rate_plan.field_fill_rates(extracted, _pages(spark, data_dir))
+
+
 def link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_plan.link_hosts(_pages(spark, data_dir, "company_profile"))
 

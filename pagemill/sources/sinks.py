@@ -38,6 +38,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/pagemill/{job}/{uuid.uuid4().hex}"
 
 
+def materialized(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back.
+
+    Jobs that work in rounds start each round from such a table: a lost executor costs
+    one round, and Spark plans with the table's true size.  (A checkpointed DataFrame keeps
+    the size estimate of its plan, which grows with every join of every round.)
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -68,7 +68,16 @@ INBOX_FILES = T.StructType(
     ]
 )
 
+SWEEP_REGISTRY = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("url", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
+    "sweep_registry": SWEEP_REGISTRY,
     "web_pages": WEB_PAGES,
     "city_seeds": CITY_SEEDS,
     "search_seeds": SEARCH_SEEDS,

@@ -59,14 +59,12 @@ def test_empty_phone_is_an_ordinary_value_unless_repaired(spark):
     assert _accepted(spark, rows, blank_never_collides=("phone",)) == [1, 2, 3, 4, 5]
 
 
-def test_hot_keys_take_the_map_side_path_with_the_same_answer(spark):
+def test_a_key_that_a_third_of_all_rows_hold(spark):
     # a third of the rows share one phone, others share domains in chains
     rows = []
     for k in range(1, 31):
         rows.append({"i": k, "url": f"u{k % 25}", "domain": f"d{k // 2}", "phone": "" if k % 3 == 0 else f"p{k}"})
-    expected = serial_rule(rows)
-    assert _accepted(spark, rows, hot_rows=2) == expected
-    assert _accepted(spark, rows, hot_rows=1_000_000) == expected
+    assert _accepted(spark, rows) == serial_rule(rows)
 
 
 def test_round_cap_raises_instead_of_partial_answer(spark):
@@ -96,4 +94,3 @@ def test_matches_serial_rule_for_any_partitioning(spark, raw_rows, partitions):
     rows = [dict(r, i=i) for i, r in enumerate(raw_rows)]
     assert _accepted(spark, rows, partitions) == serial_rule(rows)
     assert _accepted(spark, rows, partitions, blank_never_collides=("phone",)) == serial_rule(rows, ("phone",))
-    assert _accepted(spark, rows, partitions, hot_rows=2) == serial_rule(rows)
