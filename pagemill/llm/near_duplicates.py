@@ -8,8 +8,10 @@ of the wanted similarity stays together in a split with at least that probabilit
 the number of runs follows from the recall that is asked for.
 
 What the runs find are candidates.  They are joined to clusters, and within a cluster
-every pair is compared by its exact sets, in blocks.  Equal texts count as one text with
-a number of copies, so a group of copies is never expanded into pairs.
+every pair is compared by its exact sets, in blocks.  The texts of a cluster are alike, so
+a set is kept as its difference from that of the cluster's first text, and only the
+differences are dealt over the blocks.  Equal texts count as one text with a number of
+copies, so a group of copies is never expanded into pairs.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ RECALL = 0.999
 RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**DEPTH))
 
 SMALL_BUCKET = 32
-BLOCK_TEXTS = 256
+BLOCK_TEXTS = 512
 
 # Sketches differ from the true similarity by chance; this keeps all pairs that are
 # within four standard deviations of the threshold.
@@ -131,15 +133,32 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return links[0].union(links[1]).distinct()
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+# Marks shingles that a text lacks.
+_LACKING = np.int64(0x2545F4914F6CDD1D)
+
+
+def _sets(texts: pa.Array) -> list[np.ndarray]:
+    hashes, counts = _shingles(TextWords(texts))
+    return [np.unique(x) for x in np.split(hashes.view(np.int64), np.cumsum(counts)[:-1])]
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's shingles that the first text of its cluster lacks, and those it lacks itself."""
     for batch in batches:
         for piece in pieces(batch, "text"):
-            hashes, counts = _shingles(TextWords(piece.column("text")))
-            sets = [np.unique(x) for x in np.split(hashes.view(np.int64), np.cumsum(counts)[:-1])]
-            kept = [piece.column(i) for i in range(piece.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(sets, pa.list_(pa.int64()))], names=[*piece.schema.names[:-1], "shingles"]
-            )
+            firsts = piece.column("first_text").dictionary_encode()
+            first_sets = _sets(firsts.dictionary)
+            differences, sizes, lacking = [], [], []
+            for own, first in zip(_sets(piece.column("text")), firsts.indices.to_numpy(), strict=True):
+                lacks = np.setdiff1d(first_sets[first], own, assume_unique=True)
+                more = np.setdiff1d(own, first_sets[first], assume_unique=True)
+                differences.append(np.sort(np.concatenate([more, lacks ^ _LACKING])))
+                sizes.append(len(own))
+                lacking.append(len(lacks))
+            names = ["text_key", "component", "copies", "blocks", "block"]
+            columns = [*map(piece.column, names), pa.array(sizes, pa.int32()), pa.array(lacking, pa.int32())]
+            columns.append(pa.array(differences, pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays(columns, names=[*names, "size", "lacking", "difference"])
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
@@ -158,6 +177,11 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def _more(differences: pa.Array, lacking: np.ndarray) -> np.ndarray:
+    """How many shingles each text has that the first one lacks."""
+    return differences.value_lengths().to_numpy() - lacking
+
+
 def _compare_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact links within a block of a cluster, or between two: per text, how many documents
     it is linked to, and one linked text that connects it."""
@@ -165,10 +189,11 @@ def _compare_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         out = [np.zeros((0, 3), dtype=np.int64)]
         for members in batch.column("members"):
             fields = members.values
-            keys, copies, block = (fields.field(n).to_numpy() for n in ("text_key", "copies", "block"))
-            sets = [x.values.to_numpy() for x in fields.field("shingles")]
-            sizes = np.array([len(x) for x in sets])
-            common = _common(sets)
+            names = ("text_key", "copies", "block", "size", "lacking")
+            keys, copies, block, sizes, lacking = (fields.field(n).to_numpy().astype(np.int64) for n in names)
+            # The first text's shingles without those that either lacks, and what both have or lack alike.
+            first_size = (sizes + lacking)[:, None] - _more(fields.field("difference"), lacking)[:, None]
+            common = first_size - lacking[:, None] - lacking + _common([x.values.to_numpy() for x in fields.field("difference")])
             alike = common >= SIMILARITY * (sizes[:, None] + sizes - common) - 1e-9
             np.fill_diagonal(alike, False)
             if block.min() < block.max():
@@ -190,11 +215,15 @@ def _exact_links(texts: DataFrame, clusters: DataFrame, docs: DataFrame) -> Data
     )
     # A row that occurs twice has two equal texts here.
     found = docs.select("row_key", "text").join(written(placed, "clusters"), "row_key").dropDuplicates(["row_key"])
-    order = ["row_key", "text_key", "component", "copies", "blocks", "block", "text"]
-    schema = "row_key long, text_key long, component long, copies long, blocks int, block int, shingles array<long>"
-    sets = found.select(order).mapInArrow(_shingle_sets, schema)
+    found = written(found, "clustered-texts")
+    # A cluster is named after its first text.
+    firsts = found.filter("text_key = component").select("component", F.col("text").alias("first_text"))
+    schema = (
+        "text_key long, component long, copies long, blocks int, block int, size int, lacking int, difference array<long>"
+    )
+    sets = found.join(firsts, "component").select(*found.columns, "first_text").mapInArrow(_differences, schema)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    member = F.struct("text_key", "copies", "block", "shingles").alias("member")
+    member = F.struct("text_key", "copies", "block", "size", "lacking", "difference").alias("member")
     pairs = sets.select("component", "block", member, other).groupBy(
         "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
