@@ -214,7 +214,9 @@ def _exact_links(texts: DataFrame, clusters: DataFrame, docs: DataFrame) -> Data
         .withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks").cast("int"))
     )
     # A row that occurs twice has two equal texts here.
-    found = docs.select("row_key", "text").join(written(placed, "clusters"), "row_key").dropDuplicates(["row_key"])
+    # Texts are joined by a merge at every size: a broadcast of clusters would grow with them.
+    clustered = written(placed, "clusters").hint("merge")
+    found = docs.select("row_key", "text").join(clustered, "row_key").dropDuplicates(["row_key"])
     found = written(found, "clustered-texts")
     # A cluster is named after its first text.
     firsts = found.filter("text_key = component").select("component", F.col("text").alias("first_text"))
