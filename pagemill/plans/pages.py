@@ -54,9 +54,10 @@ def raw_title(html: Column) -> Column:
     """Title read straight from the markup, without parsing the page.
 
     Used where only the status is needed (archive, capture report), so the page
-    parse can be skipped; NULL when there is no title element.
+    parse can be skipped; '' when there is no title element.  Comments are left out.
     """
-    return F.regexp_extract(html, r"(?is)<title\b[^>]*>(.*?)</title", 1)
+    shown = F.when(F.contains(html, F.lit("<!--")), F.regexp_replace(html, r"(?s)<!--.*?-->", "")).otherwise(html)
+    return F.regexp_extract(shown, r"(?is)<title\b[^>]*>(.*?)</title", 1)
 
 
 def is_blocked_title(title: Column, markers: tuple[str, ...]) -> Column:

@@ -124,3 +124,20 @@ def test_streams_read_tables_stored_as_folders(spark, sf_small, scratch_dir):
     as_files = jobs.organization_registry_stream(spark, sf_small)
     as_folders = jobs.organization_registry_stream(spark, folder_dir)
     assert as_files.count() == as_folders.count() > 0
+
+
+def test_registry_stream_is_the_same_when_runs_arrive_late(spark, sf_small, scratch_dir):
+    pages = spark.read.parquet(f"{sf_small}/web_pages.parquet").where("source = 'org_search'")
+    prior = jobs._table(spark, sf_small, "prior_registry")
+
+    def grown(name, *deliveries):
+        inbox = f"{scratch_dir}/{name}"
+        for runs in deliveries:
+            pages.where(runs).coalesce(1).write.mode("append").parquet(f"{inbox}/pages")
+            stream = spark.readStream.schema(pages.schema).parquet(f"{inbox}/pages")
+            table = loaders.grow_registry(stream, prior, f"{inbox}/out", f"{inbox}/ckpt")
+        return sorted(map(str, table.collect()))
+
+    in_order = grown("in_order", "run_no <= 6", "run_no > 6")
+    assert grown("late", "run_no > 6", "run_no <= 6") == in_order
+    assert sum("first_run=None" not in row for row in in_order) > 0
