@@ -68,7 +68,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lowest = np.zeros((len(filled), len(_SAMPLES)), dtype=np.int32)
             for i, (factor, shift) in enumerate(_SAMPLES if len(filled) else ()):
                 lowest[:, i] = (np.minimum.reduceat(hashes * factor + shift, starts) >> np.uint64(32)).view(np.int64)
-            text_key = words.sequence_hashes(words.bounds[filled], words.bounds[filled + 1])
+            text_key = words.text_hashes(filled)
             offsets = np.arange(len(filled) + 1, dtype=np.int32) * len(_SAMPLES)
             yield pa.RecordBatch.from_arrays(
                 [

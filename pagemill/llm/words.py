@@ -7,6 +7,7 @@ A word is a run of characters other than ASCII white space.  Words are compared
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -18,6 +19,10 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # memory; a single longer text is a piece of its own.
 PIECE_BYTES = 2 << 20
 
+# Sums over powers can't tell some long sequences apart, such as two letters in Thue-Morse
+# order and the same with the letters swapped.  From this length on, digests are used.
+LONG_BYTES = 256
+
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -81,6 +86,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def digest(values: np.ndarray, seed: int = 0) -> int:
+    return int.from_bytes(blake2b(values.tobytes(), digest_size=8, salt=bytes([seed])).digest(), "little")
+
+
 class RangeHashes:
     """Hashes of the value sequences values[start:end], from one running sum."""
 
@@ -127,7 +136,15 @@ class TextWords:
         return np.arange(len(self.starts)) - np.repeat(self.bounds[:-1], self.counts)
 
     def byte_hashes(self, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
-        return RangeHashes(byte_values(seed)[self.data], seed)(starts, ends)
+        hashes = RangeHashes(byte_values(seed)[self.data], seed)(starts, ends)
+        for i in np.flatnonzero(ends - starts >= LONG_BYTES):
+            hashes[i] = digest(self.data[starts[i] : ends[i]], seed)
+        return hashes
+
+    def text_hashes(self, rows: np.ndarray) -> np.ndarray:
+        """Hashes of all words of the texts in ``rows``, whatever stands between them."""
+        words = self.hashes()
+        return np.array([digest(words[self.bounds[i] : self.bounds[i + 1]]) for i in rows], dtype=np.uint64)
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         return self.byte_hashes(self.starts, self.ends, seed)
