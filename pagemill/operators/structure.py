@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagemill.functions import markup
+from pagemill.functions import markup, script_json
 
 NODE_TYPE = T.StructType(
     [
@@ -44,11 +44,14 @@ PARSED_TYPE = T.StructType(
     ]
 )
 
-# The parser module travels to executors by value, so workers need not have this
+# The parser modules travel to executors by value, so workers need not have this
 # package installed (only pyspark and pyarrow).
 cloudpickle.register_pickle_by_value(markup)
+cloudpickle.register_pickle_by_value(script_json)
 
 parse_html = F.arrow_udf(markup.parse_batch, PARSED_TYPE)
+# The string values in the JSON data of an array of scripts.
+script_strings = F.arrow_udf(script_json.strings_batch, T.ArrayType(T.StringType()))
 
 
 def spread_for_parsing(pages: DataFrame, key: str = "page_id") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagemill.functions.nodes import attr, attr_or_empty, first_of, has_class, is_tag
+from pagemill.functions.text import squish
 from pagemill.functions.urls import (
     DIRECTORY_ORIGIN,
     PROFILE_PREFIX,
@@ -214,6 +215,8 @@ def next_page_links(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- crawl frontier
 
 PROFILE_SITE = "proflink.test/in"
+CATEGORY_PAGES = "https://www.vendorgrid.test/categories?page="
+REGISTRY_PAGES = REGISTRY_ORIGIN + "/discover/organization.companies?page="
 
 
 def _query_encode(value: Column) -> Column:
@@ -221,47 +224,68 @@ def _query_encode(value: Column) -> Column:
     return F.url_encode(value)
 
 
+def category_url(page_no: Column) -> Column:
+    """Address of a numbered page of the vendor site's categories."""
+    return F.concat(F.lit(CATEGORY_PAGES), page_no.cast("string"))
+
+
+def address_key(url: Column) -> Column:
+    """What two spellings of one address share: ``%20`` or ``+``, and page 1 named or not."""
+    plain = F.coalesce(F.try_url_decode(url), url)
+    return F.regexp_replace(squish(plain), r"[?&]page=1$", "")
+
+
 def crawl_frontier(
     city_seeds: DataFrame,
     search_seeds: DataFrame,
     pages: DataFrame,
     term: str = "general contractor",
+    category_pages: int = 1,
 ) -> DataFrame:
-    """Requests to fetch next: one directory search per city seed, one site-restricted
-    profile search per search seed, and every next page found on saved pages.
+    """Requests to fetch next: a directory search per city seed, a site-restricted profile
+    search per search seed, the first ``category_pages`` vendor category pages, and every
+    next page that saved pages link to; without the addresses already saved.
 
-    This only builds a table of URLs; nothing is fetched.
+    A page that was blocked doesn't count as saved.  Registry and category pages are saved
+    without their address and known by their number.  This only builds a table of URLs;
+    nothing is fetched.
     """
-    term_enc = _query_encode(F.lit(term))
+    no_id = F.lit(None).cast("bigint")
     place = F.concat_ws(", ", F.col("city"), F.col("state"))
-    city_rows = city_seeds.select(
-        F.lit("city_search").alias("kind"),
-        F.col("seed_id"),
-        F.lit(None).cast("bigint").alias("page_id"),
-        F.concat(
-            F.lit(DIRECTORY_ORIGIN + "/search?search_terms="), term_enc, F.lit("&geo_location_terms="), _query_encode(place)
-        ).alias("url"),
+    city_url = F.concat(
+        F.lit(DIRECTORY_ORIGIN + "/search?search_terms="),
+        _query_encode(F.lit(term)),
+        F.lit("&geo_location_terms="),
+        _query_encode(place),
     )
+    city_rows = city_seeds.select(F.lit("city_search").alias("kind"), "seed_id", no_id.alias("page_id"), city_url.alias("url"))
     query = F.concat_ws(" ", F.lit("site:" + PROFILE_SITE), F.col("institution"), F.col("position"))
+    search_url = F.concat(F.lit(SEARCH_ORIGIN + "/search?q="), _query_encode(query))
     search_rows = search_seeds.select(
-        F.lit("profile_search").alias("kind"),
-        F.col("seed_id"),
-        F.lit(None).cast("bigint").alias("page_id"),
-        F.concat(F.lit(SEARCH_ORIGIN + "/search?q="), _query_encode(query)).alias("url"),
+        F.lit("profile_search").alias("kind"), "seed_id", no_id.alias("page_id"), search_url.alias("url")
     )
-    nxt = next_page_links(pages).where(F.col("has_next"))
-    page_seeds = pages.select("page_id", "seed_id", "url", "source_file")
-    vendor_url = F.concat(F.lit("https://www.vendorgrid.test/categories?page="), F.col("next_page_no").cast("string"))
-    next_rows = nxt.join(page_seeds, "page_id").select(
-        F.lit("next_page").alias("kind"),
-        F.col("seed_id"),
-        F.col("page_id"),
-        F.coalesce(F.col("next_url"), F.when(F.col("next_page_no").isNotNull(), vendor_url)).alias("url"),
+    numbered = pages.sparkSession.range(1, category_pages + 1)
+    category_rows = numbered.select(
+        F.lit("category_page").alias("kind"), no_id.alias("seed_id"), no_id.alias("page_id"), category_url(F.col("id")).alias("url")
+    )
+    with_next = pages.where(F.col("source").isin("directory", "org_search", "vendor_category"))
+    next_url = F.coalesce("next_url", category_url(F.col("next_page_no")))
+    next_rows = (
+        next_page_links(with_next)
+        .where("has_next")
+        .join(with_next.select("page_id", "seed_id"), "page_id")
+        .select(F.lit("next_page").alias("kind"), "seed_id", "page_id", next_url.alias("url"))
+    )
+    requests = city_rows.unionByName(search_rows).unionByName(category_rows).unionByName(next_rows).where("url IS NOT NULL")
+
+    numbered_url = F.when(F.col("source") == "vendor_category", category_url(F.col("page_no"))).when(
+        F.col("source") == "org_search", F.concat(F.lit(REGISTRY_PAGES), F.col("page_no").cast("string"))
     )
-    requests = city_rows.unionByName(search_rows).unionByName(next_rows).where(F.col("url").isNotNull())
+    saved = with_capture_status(pages).where("status != 'blocked'").select(address_key(F.coalesce("url", numbered_url)).alias("address"))
     # Several seeds or pages may ask for the same address; it is fetched once, for the first.
-    first = F.min(F.struct("kind", "seed_id", "page_id")).alias("first")
-    return requests.groupBy("url").agg(first).select("first.*", "url")
+    first = F.min(F.struct("kind", "seed_id", "page_id", "url")).alias("first")
+    wanted = requests.groupBy(address_key(F.col("url")).alias("address")).agg(first)
+    return wanted.join(saved, "address", "left_anti").select("first.*")
 
 
 # ---------------------------------------------------------------- archive and capture quality

@@ -364,7 +364,7 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_plan.crawl_frontier(
         _table(spark, data_dir, "city_seeds"),
         _table(spark, data_dir, "search_seeds"),
-        _pages(spark, data_dir, "directory", "org_search", "vendor_category"),
+        _pages(spark, data_dir, "directory", "org_search", "vendor_category", "profile_search"),
     )
 
 
