@@ -21,6 +21,7 @@ from pagemill.plans import documents as document_plan
 from pagemill.plans import fill_rates as fill_rate_plan
 from pagemill.plans import leads as lead_plan
 from pagemill.plans import listings as listing_plan
+from pagemill.plans import mentions as mention_plan
 from pagemill.plans import organizations as org_plan
 from pagemill.plans import pages as page_plan
 from pagemill.plans import people as people_plan
@@ -375,6 +376,10 @@ def absolute_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- pages
 
 
+def registry_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mention_plan.registry_mentions(_table(spark, data_dir, "prior_registry"), _pages(spark, data_dir))
+
+
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     out = sinks.run_folder(spark, "page_archive")
     page_plan.write_archive(_pages(spark, data_dir), out)
