@@ -54,28 +54,22 @@ parse_html = F.arrow_udf(markup.parse_batch, PARSED_TYPE)
 script_strings = F.arrow_udf(script_json.strings_batch, T.ArrayType(T.StringType()))
 
 
-def spread_for_parsing(pages: DataFrame, key: str = "page_id") -> DataFrame:
-    """Give the parse at least one task per core.
-
-    Large inputs already have far more splits than cores and are left alone (no
-    shuffle of the markup).  A small input read as one or two splits would parse
-    on one or two cores, so it is hash-partitioned on the page key first; a
-    numbered repartition is deterministic under task retries and is not merged
-    back by adaptive execution.
-    """
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores or key not in pages.columns:
-        return pages
-    return pages.repartition(cores, key)
+# Session option: the number of tasks that parse pages.  Unset, pages are parsed where they
+# are read, which is right for tables of many files.
+PARSE_PARTITIONS = "spark.pagemill.parsePartitions"
+
 
+def structure_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """Add ``text`` and ``nodes`` to every page row (one Python stage).
 
-def structure_pages(pages: DataFrame, html_col: str = "html", spread: bool = True) -> DataFrame:
-    """Add ``text`` and ``nodes`` to every page row (one Python stage)."""
+    A table in one small file is read, and so parsed, by one task.  The session option
+    ``PARSE_PARTITIONS`` deals pages to that many tasks by ``page_id`` first, at the price of
+    shuffling the markup.  Streams and tables without ``page_id`` stay as they are.
+    """
     parsed = "__parsed"
-    if spread:
-        pages = spread_for_parsing(pages)
+    partitions = pages.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    if partitions and "page_id" in pages.columns and not pages.isStreaming:
+        pages = pages.repartition(int(partitions), "page_id")
     return (
         pages.withColumn(parsed, parse_html(F.col(html_col)))
         .withColumn("text", F.col(f"{parsed}.text"))
