@@ -3,8 +3,10 @@
 Host names often run several words together.  They are split by the likeliest sequence
 of words (Viterbi over word frequencies from the pages' own text).  A multinomial naive
 Bayes model over host words and path words judges the URLs that no rule decides.  It
-learns from all URLs: those whose host holds a word of unwanted trades are examples of
-what to block, so words that keep such company count against a URL too.
+learns from those that a rule decides: the words of blocked hosts count against other
+hosts that hold them, and the words of allowed ones speak for them.  A rule is one
+decision, so it counts once for each word, however many URLs it fits.  Words of unwanted
+trades start with a count of their own, for rules that don't cover them yet.
 """
 
 from __future__ import annotations
@@ -28,12 +30,18 @@ RULES = (
     ("org", "/fr/", "allow"),
 )
 
-#: Words that mark a host as an example of what to block.
+#: Words that count against a URL from the start.
 UNWANTED_WORDS = (
     "adult", "ads", "bet", "bets", "betting", "casino", "escort", "gambling", "malware", "phishing",
     "pills", "poker", "porn", "spam", "torrent", "viagra", "warez", "xxx",
 )
 
+#: As many blocking rules as each unwanted word counts for.
+UNWANTED_COUNT = 1000
+
+#: How sure the model must be to block a URL.
+SURE = 0.95
+
 # No word of a host name is longer; one letter alone is always a possible word.
 WORD_LETTERS = 20
 
@@ -117,6 +125,26 @@ def segment_names(names: DataFrame, counts: DataFrame) -> DataFrame:
     return names.join(known, "name", "left").select("name", F.arrow_udf(split, "array<string>")("name", "known").alias("words"))
 
 
+def word_odds(examples: DataFrame, unwanted: tuple[str, ...] = UNWANTED_WORDS) -> DataFrame:
+    """(token, odds): how much each word speaks for blocking, as a difference of logarithms.
+
+    ``examples`` has one row (rule, verdict, token) for each word that a rule's URLs hold.
+    """
+    given = examples.sparkSession.createDataFrame([(w, UNWANTED_COUNT) for w in unwanted], "token string, block long")
+    counts = examples.select(
+        "token",
+        (F.col("verdict") == "block").cast("long").alias("block"),
+        (F.col("verdict") == "allow").cast("long").alias("allow"),
+    ).union(given.withColumn("allow", F.lit(0).cast("long")))
+    counts = written(counts.groupBy("token").agg(F.sum("block").alias("block"), F.sum("allow").alias("allow")), "token-counts")
+    sums = counts.agg(F.count("*").alias("size"), F.sum("block").alias("block"), F.sum("allow").alias("allow")).first()
+    blocked, allowed = (float((sums[side] or 0) + sums["size"]) for side in ("block", "allow"))
+    # The allowed side gets as many examples, of other words: the list favours neither side.
+    allowed += UNWANTED_COUNT * len(unwanted)
+    odds = F.log((F.col("block") + 1) / max(blocked, 1.0)) - F.log((F.col("allow") + 1) / max(allowed, 1.0))
+    return counts.select("token", odds.alias("odds"))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: tuple[tuple[str, str, str], ...] = RULES,
@@ -124,9 +152,10 @@ def judge_urls(
 ) -> DataFrame:
     """page_id, host, path, rule, verdict, and the score behind the verdict.
 
-    ``score`` is the log odds of being blocked (null where a rule decides).  A null URL,
-    or one without ``://``, has an empty host and path; it is judged by the model like
-    any other, from the prior alone.  Without examples to block, the model allows all.
+    ``score`` is the log odds of being blocked (null where a rule decides).  Both verdicts
+    start even, words that no example holds say nothing, and a URL is blocked where the
+    model is at least ``SURE``.  A null URL, or one without ``://``, has an empty host and
+    path, so nothing speaks against it.
     """
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = judged.withColumn("by_rule", longest_rule(F.col("host"), F.col("path"), rules))
@@ -134,7 +163,7 @@ def judge_urls(
     path_words = F.regexp_extract_all(F.lower("path"), F.lit("[a-z]+|[0-9]+"), F.lit(0))
     kinds = F.transform(path_words, lambda w: F.when(w.rlike("^[0-9]"), F.lit("/0")).otherwise(F.concat(F.lit("/"), w)))
     judged = judged.withColumn("kinds", F.array_join(F.array_distinct(kinds), " "))
-    groups = written(judged.groupBy("host", "kinds").count(), "url-groups")
+    groups = written(judged.select("host", "kinds", "by_rule").distinct(), "url-groups")
     names = groups.select(F.explode(F.regexp_extract_all("host", F.lit("[a-z]+"), F.lit(0))).alias("name")).distinct()
     # The unwanted words are known words too, however rare they are in the pages.
     given = pages.sparkSession.createDataFrame([(w, 100) for w in unwanted], "word string, n long")
@@ -145,36 +174,21 @@ def judge_urls(
     host_names = hosts.select("host", F.explode(F.regexp_extract_all("host", F.lit("[a-z]+"), F.lit(0))).alias("name"))
     host_words = host_names.join(split, "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("words"))
     words = F.coalesce("words", F.array().cast("array<string>"))
-    bad = F.arrays_overlap("words", F.array(*map(F.lit, unwanted)))
-    tokens = groups.join(written(host_words, "hosts"), "host", "left").withColumn("words", words)
-    tokens = written(
-        tokens.select(
-            "host",
-            "kinds",
-            F.filter(F.concat("words", F.split("kinds", " ")), lambda t: t != "").alias("tokens"),
-            F.when(bad, F.col("count")).otherwise(0).alias("block"),
-            F.when(bad, 0).otherwise(F.col("count")).alias("allow"),
-        ),
-        "url-tokens",
-    )
+    tokens = F.filter(F.concat(words, F.split("kinds", " ")), lambda t: t != "")
+    each = groups.join(written(host_words, "hosts"), "host", "left").select("host", "kinds", "by_rule", F.explode(tokens).alias("token"))
+    each = written(each, "url-tokens")
+
+    examples = each.filter("by_rule is not null").select("by_rule.rule", "by_rule.verdict", "token").distinct()
+    open_urls = each.filter("by_rule is null").select("host", "kinds", "token")
+    scores = open_urls.join(word_odds(examples, unwanted), "token").groupBy("host", "kinds").agg(F.sum("odds").alias("score"))
 
-    each = tokens.select("host", "kinds", "block", "allow", F.explode("tokens").alias("token"))
-    seen = written(each.groupBy("token").agg(F.sum("block").alias("block"), F.sum("allow").alias("allow")), "token-counts")
-    sums = seen.agg(F.count("*").alias("size"), F.sum("block").alias("block"), F.sum("allow").alias("allow")).first()
-    prior = tokens.agg(F.sum("block").alias("block"), F.sum("allow").alias("allow")).first()
-    size, blocked, allowed = (float(x or 0) for x in (sums["size"], sums["block"], sums["allow"]))
-    odds = F.log((F.col("block") + 1) / (blocked + size + 1)) - F.log((F.col("allow") + 1) / (allowed + size + 1))
-    start = math.log(((prior["block"] or 0) + 1) / ((prior["allow"] or 0) + 1))
-    scores = each.select("host", "kinds", "token").join(seen.select("token", odds.alias("odds")), "token")
-    scores = written(scores.groupBy("host", "kinds").agg((F.sum("odds") + start).alias("score")), "url-scores")
-
-    score = F.coalesce("score", F.lit(start))
-    return judged.join(scores, ["host", "kinds"], "left").select(
+    score = F.coalesce("score", F.lit(0.0))
+    return judged.join(written(scores, "url-scores"), ["host", "kinds"], "left").select(
         "page_id",
         "host",
         "path",
         F.col("by_rule.rule").alias("rule"),
-        F.coalesce("by_rule.verdict", F.when(score > 0, "block").otherwise("allow")).alias("verdict"),
+        F.coalesce("by_rule.verdict", F.when(score >= math.log(SURE / (1 - SURE)), "block").otherwise("allow")).alias("verdict"),
         F.when(F.col("by_rule").isNull(), score).alias("score"),
     )
 

@@ -33,6 +33,23 @@ def test_hosts_paths_rules_and_model(spark):
     assert got[9][3] == "allow"
 
 
+def test_words_of_ruled_hosts_judge_hosts_that_no_rule_knows(spark):
+    # Made-up trades; none of their words is listed as unwanted.
+    good = ["garden", "news", "school", "museum", "recipe", "weather"]
+    bad = ["loan", "prize", "miracle", "lottery", "crypto", "detox"]
+    pairs = [(a, b, v) for ws, v in ((good, "allow"), (bad, "block")) for a in ws for b in ws if a != b]
+    known, held_out = [p for i, p in enumerate(pairs) if i % 3], pairs[::3]
+    rules = tuple((f"{a}{b}.test", "/", verdict) for a, b, verdict in known)
+    text = " ".join(good + bad)
+    rows = [(i, f"https://www.{a}{b}.test/page/{i}", text) for i, (a, b, _) in enumerate(known + held_out)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r for r in judge_urls(pages, rules).collect()}
+    right = [got[len(known) + i].verdict == verdict for i, (_, _, verdict) in enumerate(held_out)]
+    assert all(got[len(known) + i].rule is None for i in range(len(held_out)))
+    commoner = max(sum(v == side for *_, v in held_out) for side in ("allow", "block"))
+    assert sum(right) >= 0.9 * len(held_out) > commoner
+
+
 def test_names_split_into_the_likeliest_words(spark):
     counts = spark.createDataFrame([("garden", 50), ("news", 40), ("new", 60), ("s", 5), ("den", 9)], "word string, n long")
     names = spark.createDataFrame([("gardennews",), ("xnews",)], "name string")
