@@ -38,8 +38,8 @@ FIRST_SHARE, LAST_SHARE = 0.5, 0.1
 # Rows, and anchors, of a block.
 BLOCK_ROWS, BLOCK_ANCHORS = 8192, 1024
 
-_DIMENSIONS_AT_ONCE = 8
-_PAIRS_AT_ONCE = 1 << 16
+_DIMENSIONS_AT_ONCE = 16
+_ANCHORS_AT_ONCE = 256
 
 _HITS = "anchor_id long, window int, hit_id long, score double"
 
@@ -63,21 +63,26 @@ def reaching_pairs(asked: np.ndarray, stored: np.ndarray, least: np.ndarray) ->
     # A tail that is shorter than this can't reach a threshold by itself, whoever asks.
     short = (least / np.maximum(asked_tails[:, 0], 1e-9)).min()
     indexed = (tails[:, :-1] >= short - 1e-6).sum(axis=1)
-    partial = np.zeros((len(asked), len(stored)))
-    for part in range(indexed.max(initial=0)):
-        rows = np.flatnonzero(indexed > part)
+    partial = np.zeros((len(stored), len(asked)))
+
+    def add(part: int, chosen: np.ndarray) -> None:
         at = slice(part * _DIMENSIONS_AT_ONCE, (part + 1) * _DIMENSIONS_AT_ONCE)
-        partial[:, rows] += asked[:, at] @ stored[rows, at].T
-    possible = partial + asked_tails[:, indexed] * tails[np.arange(len(stored)), indexed] >= least[:, None] - 1
+        if chosen.all():
+            partial[:] += stored[:, at] @ asked[:, at].T
+        elif chosen.any():
+            partial[chosen] += stored[chosen, at] @ asked[:, at].T
+
+    for part in range(indexed.max(initial=0)):
+        add(part, indexed > part)
+    most = partial + asked_tails.T[indexed] * tails[np.arange(len(stored)), indexed][:, None]
     # A vector without any indexed dimension is too short for all thresholds.
-    row, column = np.nonzero(possible & (indexed > 0))
-    scores = partial[row, column]
-    open_pairs = np.flatnonzero(indexed[column] < tails.shape[1] - 1)
-    for start in range(0, len(open_pairs), _PAIRS_AT_ONCE):
-        some = open_pairs[start : start + _PAIRS_AT_ONCE]
-        scores[some] = (asked[row[some]] * stored[column[some]]).sum(axis=1)
-    reached = scores >= least[row]
-    return row[reached], column[reached], scores[reached]
+    possible = (most >= least - 1) & (indexed > 0)[:, None]
+    # Vectors that are left for anyone get their other dimensions added.
+    left = possible.any(axis=1)
+    for part in range(tails.shape[1] - 1):
+        add(part, left & (indexed <= part))
+    column, row = np.nonzero(possible & (partial >= least))
+    return row, column, partial[column, row]
 
 
 def _search(k: int, same_label: bool):
@@ -90,8 +95,8 @@ def _search(k: int, same_label: bool):
             vectors, ids, labels = _matrix(stored, "vector"), stored["id"].to_numpy(), stored["label"].to_numpy()
             asked, asked_ids, asked_labels = _matrix(anchors, "asked"), anchors["anchor_id"].to_numpy(), anchors["anchor_label"].to_numpy()
             least, most, windows = (anchors[n].to_numpy() for n in ("least", "most", "window"))
-            for start in range(0, len(asked), 64):
-                some = slice(start, start + 64)
+            for start in range(0, len(asked), _ANCHORS_AT_ONCE):
+                some = slice(start, start + _ANCHORS_AT_ONCE)
                 row, column, score = reaching_pairs(asked[some], vectors, least[some])
                 row += start
                 fits = (score <= most[row]) & (ids[column] != asked_ids[row])
