@@ -1,6 +1,8 @@
 """The page parser: tree repair policy, text, anchor text and script bodies."""
 
-from pagemill.functions.markup import parse_page
+import pyarrow as pa
+
+from pagemill.functions.markup import parse_batches, parse_page
 
 
 def _tags(nodes):
@@ -64,3 +66,24 @@ def test_text_after_unknown_sections_is_kept():
 def test_unclosed_links_do_not_nest():
     _, nodes = parse_page("<p>" + "<a href='x'>word " * 500 + "</p>")
     assert sum(len(n["tight_text"] or "") for n in nodes) == 4 * 500
+
+
+def test_pages_return_in_small_batches_with_the_same_elements():
+    page = "<div class='card x'><a href='/p'>Oak &amp; Co</a><br><script>a < b</script></div>" * 2000
+    # The last page has an unquoted value, which needs the tolerant parser.
+    pages = [page] * 40 + [None, "", "<p id=x>end</p>"]
+    batches = list(parse_batches(iter([pa.array(pages)])))
+    assert len(batches) > 2 and max(map(len, batches)) < len(pages)
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    assert rows[0] == rows[39] and len(rows) == len(pages)
+    assert rows[0]["nodes"][1]["tight_text"] == "Oak & Co" and rows[0]["nodes"][3]["script"] == "a < b"
+    assert rows[40] == {"text": None, "nodes": None} and rows[41] == {"text": "", "nodes": []}
+    assert rows[42]["nodes"][0]["attrs"] == [("id", "x")]
+
+
+def test_plain_and_tolerant_parser_agree():
+    plain = "<!DOCTYPE html><p>a<a href='x'>b<a>c</a></p><!-- d --><i hidden>&lt;</i><style>e</style><img/>f &amp"
+    # A processing instruction is read by the tolerant parser only; it has no text.
+    text, nodes = parse_page(plain)
+    tolerant_text, tolerant_nodes = parse_page(plain + "<?x>")
+    assert text == tolerant_text and nodes == tolerant_nodes
