@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 
 _WORD = re.compile(r"[^\W_]+")
 
+# Counts are returned in batches of about this many word runs.
+BATCH_RUNS = 100_000
+
 
 def plain(text: str) -> str:
     """Lower case, with single spaces between and none at the ends."""
@@ -51,16 +55,23 @@ def word_runs(text: str, lengths: list[int]) -> Counter:
 def count_runs(lengths: list[int]):
     """Counts the word runs of each page; ``cuts`` are the offsets where its text nodes begin."""
 
-    def count(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        pages = []
-        for text, places in zip(texts.to_pylist(), cuts.to_pylist(), strict=True):
-            runs: Counter = Counter()
-            places = [0, *(places or ()), len(text or "")]
-            for start, end in zip(places, places[1:], strict=False):
-                if start < end:
-                    runs.update(word_runs(text[start:end], lengths))
-            pages.append([{"core": core, "before": b, "after": a, "n": n} for (core, b, a), n in runs.items()])
-        run = pa.struct([("core", pa.string()), ("before", pa.string()), ("after", pa.string()), ("n", pa.int64())])
-        return pa.array(pages, pa.list_(run))
+    run = pa.struct([("core", pa.string()), ("before", pa.string()), ("after", pa.string()), ("n", pa.int64())])
+
+    def count(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, cuts in batches:
+            pages, held = [], 0
+            for text, places in zip(texts, cuts, strict=True):
+                text, places = text.as_py() or "", [0, *(places.as_py() or ())]
+                runs: Counter = Counter()
+                for start, end in zip(places, [*places[1:], len(text)], strict=True):
+                    if start < end:
+                        runs.update(word_runs(text[start:end], lengths))
+                pages.append([{"core": core, "before": b, "after": a, "n": n} for (core, b, a), n in runs.items()])
+                held += len(runs)
+                if held >= BATCH_RUNS:
+                    yield pa.array(pages, pa.list_(run))
+                    pages, held = [], 0
+            if pages or not len(texts):
+                yield pa.array(pages, pa.list_(run))
 
     return count

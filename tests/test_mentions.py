@@ -2,7 +2,10 @@
 
 import re
 
+import pyarrow as pa
 from page_tables import pages_df
+
+from pagemill.functions.mentions import BATCH_RUNS, count_runs
 from pagemill.plans.mentions import registry_mentions
 
 # Made-up names and pages.
@@ -37,3 +40,11 @@ def test_equals_a_search_for_every_name_in_every_text(spark):
 def test_empty_registry(spark):
     registry = spark.createDataFrame([], "name string")
     assert registry_mentions(registry, pages_df(spark, [(1, "directory", "a.html", "<p>Oak Labs</p>")])).count() == 0
+
+
+def test_counts_return_in_small_batches():
+    text = " ".join(f"word{i}" for i in range(BATCH_RUNS // 4))
+    texts = pa.array([text] * 9 + [None])
+    batches = list(count_runs([1, 2])(iter([(texts, pa.array([[0]] * 9 + [None], pa.list_(pa.int32())))])))
+    assert [len(b) for b in batches] == [3, 3, 3, 1]
+    assert len(batches[0][0]) == BATCH_RUNS // 2 - 1 and batches[-1][0].as_py() == []
