@@ -16,3 +16,15 @@ def pages_df(spark, rows):
         page_no = r[7] if len(r) > 7 else None
         full.append((page_id, source, source_file, page_no, seed_id, url, run_no, None, html))
     return spark.createDataFrame(full, WEB_PAGES)
+
+
+def tasks_that_extract(spark, rows) -> int:
+    """How many tasks give ``rows``, with small ones not merged."""
+    from pyspark.sql import functions as F
+
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        return rows.select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset(merging)
