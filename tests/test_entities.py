@@ -7,6 +7,7 @@ from page_tables import pages_df
 from pyspark.sql import functions as F
 from test_details import BLOCKED, DETAIL, ON_SITE
 
+from pagemill import queries as jobs
 from pagemill.operators.components import connected_components
 from pagemill.plans import companies, fill_rates, people
 from pagemill.plans.businesses import business_entities
@@ -170,3 +171,8 @@ def test_fill_rates_compare_with_the_run_before(spark):
         ("s", 1, "places", 2, 1, 0.5, None),
         ("s", 4, "places", 1, 0, 0.0, 0.5),
     ]
+
+
+def test_fill_rates_parse_each_site_once(spark, sf_small):
+    plan = jobs.field_fill_rates(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython [parse_batches") == 5
