@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 
-from pagemill.functions.markup import parse_batches, parse_page
+from pagemill.functions.markup import batch_parser, parse_batches, parse_page
 
 
 def _tags(nodes):
@@ -87,3 +87,12 @@ def test_plain_and_tolerant_parser_agree():
     text, nodes = parse_page(plain)
     tolerant_text, tolerant_nodes = parse_page(plain + "<?x>")
     assert text == tolerant_text and nodes == tolerant_nodes
+
+
+def test_only_named_elements_leave_the_parser():
+    pages = pa.array(['<div class="x card"><p>one <a href="/a">two</a></p><b class="n">3</b></div>', None, "<p>none</p>"])
+    everything = next(parse_batches(iter([pages]))).to_pylist()
+    found = next(batch_parser(tags=("a",), classes=("card",))(iter([pages]))).to_pylist()
+    assert [n["tag"] for n in found[0]["nodes"]] == ["div", "a"]
+    assert found[0]["nodes"] == [n for n in everything[0]["nodes"] if n["tag"] in ("div", "a")]
+    assert found[1] == everything[1] and found[2] == {"text": "none", "nodes": []}
