@@ -23,7 +23,7 @@ TOP_N = 5
 
 
 def search_result_links(pages: DataFrame) -> DataFrame:
-    structured = structure_pages(pages.select("page_id", "seed_id", "html"))
+    structured = structure_pages(pages.select("page_id", "seed_id", "html"), tags=("a",))
     links = F.filter(
         F.col("nodes"),
         lambda n: is_tag(n, "a")
