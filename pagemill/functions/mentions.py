registry_mentions: word runs leave Python as columns, not as one dict each

Symptom: registry_mentions spent most of its time in Python, counting the runs of words of every page.
Evidence: on 40,781 pages the stage that reads pages took 3258 Python CPU seconds a GB; more than half of a profile was the run counter, which updated a counter per text node and built a dict for every run.
Fix: each text node is split once into words and the signs between them, a page's runs are counted in one go, and the counts go to Arrow column by column.
Effect: at 1 GB of input CPU 3117 -> 2756 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 324 -> 262 s, peak JVM execution memory of a task 86 -> 86 MB; at 6 GB of input CPU 19210 -> 14935 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 4.23 GB, longest task 513 -> 419 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 3704 -> 2097 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 381 -> 189 s, peak JVM execution memory of a task 86 -> 86 MB.

@@ -10,10 +10,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import pyarrow as pa
 
-_WORD = re.compile(r"[^\W_]+")
+# In a group, so that a split keeps the words.
+_WORD = re.compile(r"([^\W_]+)")
 
 # Counts are returned in batches of about this many word runs.
 BATCH_RUNS = 100_000
@@ -35,21 +37,15 @@ def split_names(names: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct([(c, pa.string()) for c in ("name", "core", "before", "after")] + [("words", pa.int32())]))
 
 
-def word_runs(text: str, lengths: list[int]) -> Counter:
-    """How often each run of so many words occurs, together with the signs around it."""
-    text = plain(text)
-    words = [m.span() for m in _WORD.finditer(text)]
+def word_runs(text: str, lengths: list[int]) -> Iterator[tuple[str, str, str]]:
+    """Every run of so many words, with the signs before and after it."""
+    # Signs and words take turns; signs, which may be empty, come first and last.
+    parts = _WORD.split(plain(text))
     # The end of the text counts as a sign that no name holds, so that nothing stands beyond it.
-    ends = [0, *(end for _, end in words)]
-    starts = [*(start for start, _ in words), len(text)]
-    gaps = [text[end:start] for end, start in zip(ends, starts, strict=True)]
-    gaps[0], gaps[-1] = "\n" + gaps[0], gaps[-1] + "\n"
-    runs: Counter = Counter()
+    parts[0], parts[-1] = "\n" + parts[0], parts[-1] + "\n"
     for length in lengths:
-        for first in range(len(words) - length + 1):
-            last = first + length
-            runs[text[starts[first] : ends[last]], gaps[first], gaps[last]] += 1
-    return runs
+        for at in range(0, len(parts) - 2 * length, 2):
+            yield "".join(parts[at + 1 : at + 2 * length]), parts[at], parts[at + 2 * length]
 
 
 def count_runs(lengths: list[int]):
@@ -57,21 +53,25 @@ def count_runs(lengths: list[int]):
 
     run = pa.struct([("core", pa.string()), ("before", pa.string()), ("after", pa.string()), ("n", pa.int64())])
 
+    def to_arrow(pages: list[Counter]) -> pa.Array:
+        columns = [*zip(*chain.from_iterable(pages), strict=True)] or [(), (), ()]
+        columns.append([n for runs in pages for n in runs.values()])
+        values = [pa.array(column, field.type) for column, field in zip(columns, run, strict=True)]
+        ends = pa.array([0, *accumulate(map(len, pages))], pa.int32())
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(values, fields=list(run)))
+
     def count(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, cuts in batches:
             pages, held = [], 0
             for text, places in zip(texts, cuts, strict=True):
                 text, places = text.as_py() or "", [0, *(places.as_py() or ())]
-                runs: Counter = Counter()
-                for start, end in zip(places, [*places[1:], len(text)], strict=True):
-                    if start < end:
-                        runs.update(word_runs(text[start:end], lengths))
-                pages.append([{"core": core, "before": b, "after": a, "n": n} for (core, b, a), n in runs.items()])
-                held += len(runs)
+                nodes = (text[start:end] for start, end in zip(places, [*places[1:], len(text)], strict=True) if start < end)
+                pages.append(Counter(chain.from_iterable(word_runs(node, lengths) for node in nodes)))
+                held += len(pages[-1])
                 if held >= BATCH_RUNS:
-                    yield pa.array(pages, pa.list_(run))
+                    yield to_arrow(pages)
                     pages, held = [], 0
             if pages or not len(texts):
-                yield pa.array(pages, pa.list_(run))
+                yield to_arrow(pages)
 
     return count

@@ -5,7 +5,7 @@ import re
 import pyarrow as pa
 from page_tables import pages_df
 
-from pagemill.functions.mentions import BATCH_RUNS, count_runs
+from pagemill.functions.mentions import BATCH_RUNS, count_runs, word_runs
 from pagemill.plans.mentions import registry_mentions
 
 # Made-up names and pages.
@@ -37,6 +37,25 @@ def test_equals_a_search_for_every_name_in_every_text(spark):
     assert len(rows) == len(expected) and {r.source for r in rows} == {"lead_table"}
 
 
+def test_pages_without_an_id_or_text_and_repeated_ids(spark):
+    registry = spark.createDataFrame([("Oak Labs",), ("Oak Labs",), (None,)], "name string")
+    twice = (1, "directory", "a.html", "<p>Oak Labs</p><p>oak labs</p>")
+    rows = [twice, twice, (None, "directory", "b.html", "Oak Labs"), (2, None, "c.html", "Oak Labs"), (3, "directory", "d.html", "")]
+    found = registry_mentions(registry, pages_df(spark, rows)).collect()
+    assert {(r.page_id, r.source, r.n_mentions) for r in found} == {(1, "directory", 4), (None, "directory", 1), (2, None, 1)}
+    assert len(found) == 3
+
+
+def test_runs_of_words_keep_the_signs_around_them():
+    assert [*word_runs(" (Oak  Labs), Inc. ", [1, 3])] == [
+        ("oak", "\n(", " "),
+        ("labs", " ", "), "),
+        ("inc", "), ", ".\n"),
+        ("oak labs), inc", "\n(", ".\n"),
+    ]
+    assert [*word_runs(" - ", [1]), *word_runs("Oak", [2])] == []
+
+
 def test_empty_registry(spark):
     registry = spark.createDataFrame([], "name string")
     assert registry_mentions(registry, pages_df(spark, [(1, "directory", "a.html", "<p>Oak Labs</p>")])).count() == 0
