@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from pagemill.llm import repeated_substrings
@@ -37,6 +38,16 @@ def test_every_shift_leads_into_the_sample():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
 
+def test_overlapping_parts_are_merged():
+    def merged(*parts):
+        starts, ends = np.array(parts, dtype=np.int64).reshape(-1, 2).T
+        return [(int(a), int(b)) for a, b in zip(*repeated_substrings._merged(starts, ends), strict=True)]
+
+    assert merged((70, 80), (0, 50), (3, 10), (13, 63), (63, 65), (66, 67)) == [(0, 65), (66, 67), (70, 80)]
+    assert merged((5, 9), (5, 7)) == [(5, 9)]
+    assert merged() == []
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 400])
 def test_equals_brute_force_at_every_alignment(make_docs, monkeypatch, block_bytes):
     monkeypatch.setattr(repeated_substrings, "BLOCK_BYTES", block_bytes)
